@@ -27,13 +27,16 @@ COMPUTED: dict[str, dict[str, Callable[[], Column]]] = {
 }
 
 
-def conform(df: DataFrame, table: str | TableSpec) -> DataFrame:
-    """Cast ``df`` to the table's columns and types and add its computed columns, in table order."""
+def conform(df: DataFrame, table: str | TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast ``df`` to the table's columns and types and add its computed columns, in table order.
+
+    Columns named in ``keep`` are carried along after the table's columns.
+    """
     spec = TABLES[table] if isinstance(table, str) else table
     computed = COMPUTED.get(spec.name, {})
     fields = {f.name: f.dataType for f in spec.schema.fields}
     stored = [c for c in spec.column_names if c not in computed]
-    out = df.select(*[F.col(c).try_cast(fields[c]).alias(c) for c in stored])
+    out = df.select(*[F.col(c).try_cast(fields[c]).alias(c) for c in stored], *keep)
     for name, expr in computed.items():
         out = out.withColumn(name, expr().cast(fields[name]))
-    return out.select(*spec.column_names)
+    return out.select(*spec.column_names, *keep)

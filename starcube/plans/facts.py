@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.functions import dates, money
+from starcube.functions import dates, labels, money
 from starcube.operators.joins import asof_join, bounded_broadcast, lookup, validity_intervals
 from starcube.plans.conform import conform
 
@@ -20,9 +20,17 @@ HOME_CURRENCY = "USD"
 LINE_COLUMNS = ["order_id", "line_id", "product_id", "quantity", "unit_price", "discount"]
 
 
-def order_lines(lines: DataFrame, orders: DataFrame, assisted_only: bool = False) -> DataFrame:
-    """Distinct lines with their current order's seller, date and rate id; lines without an order drop."""
-    o = orders.select("order_id", "seller_id", "order_date", "rate_id")
+def order_lines(
+    lines: DataFrame, orders: DataFrame, assisted_only: bool = False, order_attributes: bool = False
+) -> DataFrame:
+    """Distinct lines with their current order's seller, date and rate id; lines without an order drop.
+
+    With ``order_attributes`` the order's status code and online flag come along too: they are the
+    order dimension's attributes of the same order, so questions slicing line facts by status or
+    channel need no second join between two order-sized tables.
+    """
+    extra = ["status", "online"] if order_attributes else []
+    o = orders.select("order_id", "seller_id", "order_date", "rate_id", *extra)
     if assisted_only:
         o = o.where(F.col("seller_id").isNotNull())
     return lines.select(*LINE_COLUMNS).join(o, "order_id")
@@ -74,10 +82,19 @@ def order_rates(orders: DataFrame, currency_rate: DataFrame) -> DataFrame:
     return out.drop("_rate_key")
 
 
-def price_gap_rows(lines: DataFrame, orders: DataFrame, product: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Seller-assisted, priced lines with rounded list and net prices, before the table's casts."""
-    priced = list_price_in_force(order_lines(lines, orders, assisted_only=True), product, price_history)
+def price_gap_rows(
+    lines: DataFrame, orders: DataFrame, product: DataFrame, price_history: DataFrame,
+    order_attributes: bool = False,
+) -> DataFrame:
+    """Seller-assisted, priced lines with rounded list and net prices, before the table's casts.
+
+    With ``order_attributes`` the order's ``status`` and ``channel`` captions are added.
+    """
+    assisted = order_lines(lines, orders, assisted_only=True, order_attributes=order_attributes)
+    priced = list_price_in_force(assisted, product, price_history)
+    extra = [labels.status_label("status").alias("status"), labels.channel_label("online").alias("channel")]
     return priced.where(F.col("list_price_used") > 0).select(
+        *(extra if order_attributes else []),
         "product_id",
         "seller_id",
         "order_id",
@@ -93,10 +110,17 @@ def fact_price_gap(lines: DataFrame, orders: DataFrame, product: DataFrame, pric
     return conform(price_gap_rows(lines, orders, product, price_history), "fact_price_gap")
 
 
-def currency_sales_rows(lines: DataFrame, orders: DataFrame, currency_rate: DataFrame) -> DataFrame:
-    """Seller-assisted lines with the order's currency and rounded rate, before the table's casts."""
-    assisted = order_lines(lines, orders, assisted_only=True)
+def currency_sales_rows(
+    lines: DataFrame, orders: DataFrame, currency_rate: DataFrame, order_attributes: bool = False
+) -> DataFrame:
+    """Seller-assisted lines with the order's currency and rounded rate, before the table's casts.
+
+    With ``order_attributes`` the order's ``status`` and ``channel`` captions are added.
+    """
+    assisted = order_lines(lines, orders, assisted_only=True, order_attributes=order_attributes)
+    extra = [labels.status_label("status").alias("status"), labels.channel_label("online").alias("channel")]
     return order_rates(assisted, currency_rate).select(
+        *(extra if order_attributes else []),
         "order_id",
         "currency_id",
         "seller_id",
@@ -143,3 +167,33 @@ def fact_orders_rows(orders: DataFrame) -> DataFrame:
 
 def fact_orders(orders: DataFrame) -> DataFrame:
     return conform(fact_orders_rows(orders), "fact_orders")
+
+
+def order_cells(orders: DataFrame, placeholders: DataFrame) -> DataFrame:
+    """The orders fact with placeholders, each row carrying its order dimension attributes.
+
+    Columns: order_id, seller_id (the fact's, -1 when none), order_seller_id (the order
+    dimension's: null for real orders, -1 for placeholders), date_id, order_total, status, channel
+    and is_real (1 for order ids >= 0). The fact and the dimension are both one row per current
+    order built from the same staged row, so their join on order_id is this single projection.
+    """
+    real = orders.select(
+        "order_id",
+        F.coalesce(F.col("seller_id"), F.lit(-1).cast("bigint")).alias("seller_id"),
+        F.lit(None).cast("bigint").alias("order_seller_id"),
+        dates.date_key("order_date").alias("date_id"),
+        money.fit_decimal("total_due", 10, 2).alias("order_total"),
+        labels.status_label("status").alias("status"),
+        labels.channel_label("online").alias("channel"),
+    )
+    ph = placeholders.select(
+        "order_id",
+        "seller_id",
+        F.col("seller_id").alias("order_seller_id"),
+        "date_id",
+        F.col("total").alias("order_total"),
+        "status",
+        "channel",
+    )
+    cells = real.unionByName(ph)
+    return cells.withColumn("is_real", (F.col("order_id") >= 0).cast("int"))
