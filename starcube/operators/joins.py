@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+) -> DataFrame:
     """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check counts ``df.limit(max_rows + 1)``, so it never reads more than the bound needs.
+    ``known_rows`` is an upper bound already proven by the caller (for example the row count of
+    the source table a dimension is a projection of); without it the check counts
+    ``df.limit(max_rows + 1)``, so it never reads more than the bound needs.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -32,6 +36,7 @@ def lookup(
     on: str | Sequence[str],
     defaults: dict[str, Column] | None = None,
     found_col: str | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Left join ``df`` to a keyed lookup ``table``; a miss takes ``defaults`` for the looked-up columns.
 
@@ -39,7 +44,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     marker = "__found"
-    t = bounded_broadcast(table.withColumn(marker, F.lit(True)))
+    t = bounded_broadcast(table.withColumn(marker, F.lit(True)), known_rows=known_rows)
     out = df.join(t, keys, "left")
     for name, value in (defaults or {}).items():
         out = out.withColumn(name, F.when(F.col(marker).isNull(), value).otherwise(F.col(name)))
@@ -70,6 +75,7 @@ def asof_join(
     start: str,
     carry: Sequence[str],
     matched_col: str = "_asof_matched",
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Backward as-of join: attach, to each left row, the interval of its key in force at ``left_on``.
 
@@ -84,7 +90,7 @@ def asof_join(
         *[F.col(c).alias(f"_iv_{c}") for c in carry],
         F.lit(True).alias(matched_col),
     )
-    iv = bounded_broadcast(iv)
+    iv = bounded_broadcast(iv, known_rows=known_rows)
     cond = (
         (F.col(by) == F.col("_iv_by"))
         & (F.col("_iv_start") <= left_on)

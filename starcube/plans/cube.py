@@ -49,7 +49,7 @@ class SalesCube:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return bounded_broadcast(self.wh.table("dim_date"))
+        return bounded_broadcast(self.wh.table("dim_date"), known_rows=self.wh.bound("dim_date"))
 
     def with_calendar(self, df: DataFrame, *attributes: str) -> DataFrame:
         """Left join calendar attributes by date_id; dates outside the calendar get nulls."""
@@ -80,10 +80,10 @@ class SalesCube:
         countries = wh.table("dim_country").select("country_id", F.col("name").alias("country_name"))
         rows = (
             wh.table("dim_seller").select("seller_id", "full_name", "territory_id", "city_id")
-            .join(bounded_broadcast(territory), "territory_id", "left")
-            .join(bounded_broadcast(cities), "city_id", "left")
-            .join(bounded_broadcast(states), "state_id", "left")
-            .join(bounded_broadcast(countries), "country_id", "left")
+            .join(bounded_broadcast(territory, known_rows=wh.bound("dim_territory")), "territory_id", "left")
+            .join(bounded_broadcast(cities, known_rows=wh.bound("dim_city")), "city_id", "left")
+            .join(bounded_broadcast(states, known_rows=wh.bound("dim_state")), "state_id", "left")
+            .join(bounded_broadcast(countries, known_rows=wh.bound("dim_country")), "country_id", "left")
         )
         return rows.select(
             "seller_id", "full_name", "territory_id", "territory_name", "group_name",
@@ -99,7 +99,8 @@ class SalesCube:
         return rows.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").select(*rows.columns)
 
     def seller_attributes(self, *attributes: str) -> DataFrame:
-        return bounded_broadcast(self.flat_seller.select("seller_id", *attributes))
+        return bounded_broadcast(self.flat_seller.select("seller_id", *attributes),
+                                 known_rows=self.wh.bound("dim_seller"))
 
     # ---- facts ------------------------------------------------------------------------------
 
@@ -108,7 +109,8 @@ class SalesCube:
         """fact_price_gap rows carrying their order's status and channel."""
         s = self.wh.staged
         rows = FA.price_gap_rows(
-            s["order_detail"], s["order_header"], s["product"], s["price_history"], order_attributes=True
+            s["order_detail"], s["order_header"], s["product"], s["price_history"], order_attributes=True,
+            bounds=self.wh.source_rows,
         )
         return conform(rows, "fact_price_gap", keep=("status", "channel"))
 
@@ -117,7 +119,7 @@ class SalesCube:
         """fact_currency_sales rows carrying their order's status and channel."""
         s = self.wh.staged
         rows = FA.currency_sales_rows(s["order_detail"], s["order_header"], s["currency_rate"],
-                                      order_attributes=True)
+                                      order_attributes=True, bounds=self.wh.source_rows)
         return conform(rows, "fact_currency_sales", keep=("status", "channel"))
 
     @cached_property
@@ -245,7 +247,8 @@ class SalesCube:
 
     def star_join(self) -> DataFrame:
         fact = self.price_gap
-        product = bounded_broadcast(self.wh.table("dim_product").select("product_id", "color", "production_type"))
+        product = bounded_broadcast(self.wh.table("dim_product").select("product_id", "color", "production_type"),
+                                    known_rows=self.wh.bound("dim_product"))
         out = (
             fact.join(product, "product_id", "left")
             .join(self.calendar.select("date_id", "year", "quarter_name"), "date_id", "left")
@@ -339,7 +342,8 @@ class SalesCube:
     def slice_dice(self, year: int = 2013, color: str = "Negro", channel: str = "Presencial") -> DataFrame:
         fact = self.price_gap.where(F.col("channel") == channel)
         black = bounded_broadcast(
-            self.wh.table("dim_product").where(F.col("color") == color).select("product_id")
+            self.wh.table("dim_product").where(F.col("color") == color).select("product_id"),
+            known_rows=self.wh.bound("dim_product"),
         )
         days = self.calendar.where(F.col("year") == year).select("date_id")
         sliced = fact.join(black, "product_id", "left_semi").join(days, "date_id", "left_semi")
@@ -414,7 +418,8 @@ class SalesCube:
         )
 
     def price_gap_by_color_size(self) -> DataFrame:
-        product = bounded_broadcast(self.wh.table("dim_product").select("product_id", "color", "size"))
+        product = bounded_broadcast(self.wh.table("dim_product").select("product_id", "color", "size"),
+                                    known_rows=self.wh.bound("dim_product"))
         df = self.wh.table("fact_price_gap").join(product, "product_id", "left")
         agg = df.groupBy("color", "size").agg(
             _count().alias("gap_lines"), F.sum("quantity").cast("bigint").alias("units"),

@@ -36,16 +36,21 @@ def order_lines(
     return lines.select(*LINE_COLUMNS).join(o, "order_id")
 
 
-def list_price_in_force(lines: DataFrame, product: DataFrame, price_history: DataFrame) -> DataFrame:
+def list_price_in_force(
+    lines: DataFrame, product: DataFrame, price_history: DataFrame, bounds: dict[str, int] | None = None
+) -> DataFrame:
     """Add ``list_price_used`` and ``from_history`` to lines that have a product row.
 
     The price in force is the product's history row with the latest start on or before the order
     date (the same day counts; end dates are ignored); ties on a start take the highest price,
     nulls lowest. With no such row, or a null price in it, the product's current list price is
-    used. Lines whose product is unknown drop out.
+    used. Lines whose product is unknown drop out. ``bounds`` may give proven row bounds of
+    ``product`` and ``price_history``.
     """
+    bounds = bounds or {}
     current = bounded_broadcast(
-        product.select("product_id", F.col("list_price").alias("_current_price"))
+        product.select("product_id", F.col("list_price").alias("_current_price")),
+        known_rows=bounds.get("product"),
     )
     history = price_history.select(
         "product_id", F.to_date("start_date").alias("start_day"), "list_price"
@@ -54,7 +59,7 @@ def list_price_in_force(lines: DataFrame, product: DataFrame, price_history: Dat
     with_product = lines.join(current, "product_id")
     priced = asof_join(
         with_product, intervals, "product_id", F.to_date("order_date"), "start_day",
-        ["list_price"], matched_col="_matched",
+        ["list_price"], matched_col="_matched", known_rows=bounds.get("price_history"),
     )
     from_history = F.col("_matched") & F.col("list_price").isNotNull()
     return priced.select(
@@ -64,7 +69,7 @@ def list_price_in_force(lines: DataFrame, product: DataFrame, price_history: Dat
     )
 
 
-def order_rates(orders: DataFrame, currency_rate: DataFrame) -> DataFrame:
+def order_rates(orders: DataFrame, currency_rate: DataFrame, bounds: dict[str, int] | None = None) -> DataFrame:
     """Each order's target currency and average rate, looked up by rate id only (never by date).
 
     A null or unknown rate id gives US dollars at rate 1 and ``rate_found`` false.
@@ -78,6 +83,7 @@ def order_rates(orders: DataFrame, currency_rate: DataFrame) -> DataFrame:
         "_rate_key",
         defaults={"currency_id": F.lit(HOME_CURRENCY), "rate": F.lit(1).cast("decimal(19,4)")},
         found_col="rate_found",
+        known_rows=(bounds or {}).get("currency_rate"),
     )
     return out.drop("_rate_key")
 
@@ -85,13 +91,14 @@ def order_rates(orders: DataFrame, currency_rate: DataFrame) -> DataFrame:
 def price_gap_rows(
     lines: DataFrame, orders: DataFrame, product: DataFrame, price_history: DataFrame,
     order_attributes: bool = False,
+    bounds: dict[str, int] | None = None,
 ) -> DataFrame:
     """Seller-assisted, priced lines with rounded list and net prices, before the table's casts.
 
     With ``order_attributes`` the order's ``status`` and ``channel`` captions are added.
     """
     assisted = order_lines(lines, orders, assisted_only=True, order_attributes=order_attributes)
-    priced = list_price_in_force(assisted, product, price_history)
+    priced = list_price_in_force(assisted, product, price_history, bounds)
     extra = [labels.status_label("status").alias("status"), labels.channel_label("online").alias("channel")]
     return priced.where(F.col("list_price_used") > 0).select(
         *(extra if order_attributes else []),
@@ -111,7 +118,8 @@ def fact_price_gap(lines: DataFrame, orders: DataFrame, product: DataFrame, pric
 
 
 def currency_sales_rows(
-    lines: DataFrame, orders: DataFrame, currency_rate: DataFrame, order_attributes: bool = False
+    lines: DataFrame, orders: DataFrame, currency_rate: DataFrame, order_attributes: bool = False,
+    bounds: dict[str, int] | None = None,
 ) -> DataFrame:
     """Seller-assisted lines with the order's currency and rounded rate, before the table's casts.
 
@@ -119,7 +127,7 @@ def currency_sales_rows(
     """
     assisted = order_lines(lines, orders, assisted_only=True, order_attributes=order_attributes)
     extra = [labels.status_label("status").alias("status"), labels.channel_label("online").alias("channel")]
-    return order_rates(assisted, currency_rate).select(
+    return order_rates(assisted, currency_rate, bounds).select(
         *(extra if order_attributes else []),
         "order_id",
         "currency_id",

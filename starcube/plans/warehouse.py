@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcube.functions import dates
 from starcube.plans import dimensions as D
@@ -71,9 +72,10 @@ class Warehouse:
                 "dim_seller": lambda: D.dim_seller(s["sales_person"], s["employee"], s["entity_address"]),
                 "dim_order": lambda: D.dim_order(s["order_header"]),
                 "fact_price_gap": lambda: FA.price_gap_rows(
-                    s["order_detail"], s["order_header"], s["product"], s["price_history"]),
+                    s["order_detail"], s["order_header"], s["product"], s["price_history"],
+                    bounds=self.source_rows),
                 "fact_currency_sales": lambda: FA.currency_sales_rows(
-                    s["order_detail"], s["order_header"], s["currency_rate"]),
+                    s["order_detail"], s["order_header"], s["currency_rate"], bounds=self.source_rows),
                 "fact_orders": lambda: FA.fact_orders_rows(s["order_header"]),
             }
             self._rows[name] = builders[name]()
@@ -97,6 +99,39 @@ class Warehouse:
             self._tables[name] = df
         return self._tables[name]
 
+    @cached_property
+    def source_rows(self) -> dict[str, int]:
+        """Row counts of the reference-data extracts (everything but the two order extracts).
+
+        One job counts them all; the counts bound every table derived from them, which lets the
+        size-checked broadcasts decide without a counting job of their own.
+        """
+        names = [t for t in self.staged if t not in ("order_header", "order_detail")]
+        if not names:
+            return {}
+        counted = None
+        for t in names:
+            part = self.staged[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
+            counted = part if counted is None else counted.unionByName(part)
+        return {r["t"]: r["n"] for r in counted.collect()}
+
+    def bound(self, name: str) -> int | None:
+        """A proven upper bound on the rows of a dimension as loaded (members included), or None.
+
+        Each dimension is a projection of one extract, or a join of unique-keyed extracts onto
+        the address bridge, so its extract's row count (plus the default member) bounds it.
+        """
+        source = {
+            "dim_country": "country_region", "dim_state": "state_province", "dim_city": "entity_address",
+            "dim_product": "product", "dim_currency": "currencies", "dim_territory": "sales_territory",
+            "dim_seller": "entity_address",
+        }
+        if name == "dim_date":
+            return (self.calendar_end - self.calendar_start).days + 1
+        if name in source and source[name] in self.source_rows:
+            return self.source_rows[source[name]] + 1
+        return None
+
     @cached_property
     def placeholders(self) -> DataFrame:
         return M.placeholder_orders(self.spark, self.placeholder_years)
