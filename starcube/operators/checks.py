@@ -34,9 +34,9 @@ def duplicate_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
 
 def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-null references absent from the parent: child_table, child_column, value, rows."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
+    keys = parent.select(F.col(parent_column).alias("_ref")).distinct()
     refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-    missing = refs.join(keys, refs["_ref"] == keys["_parent_key"], "left_anti")
+    missing = refs.join(keys, "_ref", "left_anti")
     return missing.groupBy("_ref").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(child_table).alias("child_table"),
         F.lit(column).alias("child_column"),

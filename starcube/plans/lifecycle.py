@@ -291,7 +291,7 @@ def _flags(df: DataFrame, table: str, clean_parents: Mapping[str, DataFrame]) ->
     for i, (column, parent, parent_column) in enumerate(spec.references):
         keys = clean_parents[parent].select(F.col(parent_column).alias(f"_pk{i}")).distinct()
         keys = bounded_broadcast(keys.withColumn(f"_hit{i}", F.lit(True)))
-        out = out.join(keys, out[column] == keys[f"_pk{i}"], "left").drop(f"_pk{i}")
+        out = out.withColumn(f"_pk{i}", F.col(column)).join(keys, f"_pk{i}", "left").drop(f"_pk{i}")
         fk = fk | (F.col(column).isNotNull() & F.col(f"_hit{i}").isNull())
     out = out.withColumn("_fk", fk)
     return out.drop(*[f"_hit{i}" for i in range(len(spec.references))])
