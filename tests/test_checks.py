@@ -43,6 +43,7 @@ def test_attribute_dependency_counts_null_as_value(spark):
 
 
 def test_seller_with_two_addresses_is_reported(spark):
+    # The seller, name and addresses are made up for the test.
     s = sources(
         spark,
         sales_person=[dict(entity_id=5, territory_id=1)],

@@ -23,6 +23,7 @@ def _write_sources(spark, folder, frames):
 @pytest.fixture()
 def clean_sources(spark, scratch):
     """A small warehouse source with no violations."""
+    # People, places and amounts below are made up for the test.
     frames = sources(
         spark,
         country_region=[dict(country_code="US", name="United States", modified_ts=ts(2010, 1, 1))],
