@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starcube.llm.components import components
-from starcube.llm.storage import staged, table
+from starcube.llm.storage import small, staged, table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -228,6 +228,20 @@ def near_duplicates(
     return prints.join(groups, "bits").select("key", "bits", "component")
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents without those whose group has a smaller id, with their own columns; null ids are largest."""
+    key = F.struct(F.coalesce(documents["doc_id"].cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(documents["text"]).alias("copy"))
+    own = documents.select(F.struct("*").alias("row"), documents["text"].alias("text"), key.alias("key"))
+    first = near_duplicates(own, key="key").where("key = component").groupBy("key").count()
+    first = staged(first.select("key.id", "key.copy", F.col("count").alias("rows")), "first_documents")
+    kept = own.select("row", "key.id", "key.copy").join(small(first), ["id", "copy"])
+    once = kept.where("rows = 1").select("row.*")
+    if first.where("rows > 1").isEmpty():
+        return once
+    # rows that come again with the same id and text
+    return once.unionByName(kept.where("rows > 1").dropDuplicates(["id", "copy"]).select("row.*"))
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest document that chains of links reach from it."""
     found = near_duplicates(table(spark, source_dir, "documents"))

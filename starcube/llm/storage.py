@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcube.session import work_location
 
@@ -23,3 +24,8 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     path = work_location(spark, "llm", name, uuid.uuid4().hex)
     frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def small(frame: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Marks a staged table of short rows for broadcast if it has at most so many; Spark shuffles larger ones."""
+    return F.broadcast(frame) if frame.count() <= rows else frame
