@@ -84,7 +84,7 @@ def neighbourhood(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
     replaced = ((sums[-1] - terms) * _ODD ^ (place * np.uint64(2) + np.uint64(1)) * _BASE) * _ODD + np.uint64(n)
     left_out = np.unique(sums[:-1] + (sums[-1] - sums[1:]) * _BACK) * _ODD + np.uint64(n - 1)
-    keys = np.concatenate([replaced, left_out, [sums[-1] * _ODD + np.uint64(n)]])
+    keys = np.concatenate([replaced, left_out, sums[-1:] * _ODD + np.uint64(n)])
     return keys, np.repeat(np.array([0, 1, 2], np.int32), [n, len(left_out), 1])
 
 
