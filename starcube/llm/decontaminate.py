@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from starcube.llm.storage import staged, table
+from starcube.llm.storage import apart, staged, table, together
 
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one in so many of its words is hit.
@@ -155,8 +155,7 @@ def contaminated(one_in: int = ONE_IN):
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with their own columns."""
-    own = documents.select(F.struct("*").alias("row"), documents["text"].alias("text"))
-    return scan(own, benchmark).where(~contaminated()).select("row.*")
+    return together(scan(apart(documents), benchmark).where(~contaminated()), documents.columns)
 
 
 def contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from starcube.llm.storage import staged, table
+from starcube.llm.storage import apart, staged, table, together
 
 #: Labelled texts that the trigram model is learned from, at most; a random choice by hash if there are more.
 TRAINING_ROWS = 20_000
@@ -153,9 +153,8 @@ def identify(frame: DataFrame, model: TrigramModel, text: str, declared: Column,
 
 def documents_in_a_language(documents: DataFrame) -> DataFrame:
     """The documents whose text is in some language, with their own columns."""
-    model = learn(documents)
-    own = documents.select(F.struct("*").alias("row"), documents["text"].alias("text"), documents["lang"].alias("declared"), documents["source"].alias("host"))
-    return identify(own, model, "text", F.col("declared"), F.lit(""), F.col("host")).where("language is not null").select("row.*")
+    found = identify(apart(documents), learn(documents), "text", F.col("row.lang"), F.lit(""), F.col("row.source"))
+    return together(found.where("language is not null"), documents.columns)
 
 
 def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,27 @@ from pyspark.sql import functions as F
 from starcube.session import work_location
 
 
+#: Bytes of rows that Python workers get at a time. Texts are long, so a count of rows doesn't bound them.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keeps the session's Arrow batches small, so that a worker's memory doesn't depend on the texts' length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def apart(frame: DataFrame, text: str = "text") -> DataFrame:
+    """``row``, a struct of the other columns, whatever their names, and ``text``."""
+    return frame.select(F.struct(*(frame[c] for c in frame.columns if c != text)).alias("row"), frame[text].alias("text"))
+
+
+def together(frame: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+    """The columns that ``apart`` has taken apart, in their order."""
+    return frame.select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns))
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
@@ -21,6 +41,7 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     the true size of what it joins. Every call writes to a folder of its own.
     """
     spark = frame.sparkSession
+    bound_batches(spark)
     path = work_location(spark, "llm", name, uuid.uuid4().hex)
     frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
