@@ -39,9 +39,15 @@ _LETTER = re.compile(r"[^\W\d_]")
 _TAGS = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>")
 
 
+#: Fewer trigrams than this don't tell that a text is in no known language.
+TELLING = 30
+
+
 def _trigrams(text: str) -> np.ndarray:
+    """Hashes of the text's trigrams of letters and white space; numbers and signs say nothing about language."""
     data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
-    return (data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(18)
+    fit = (data >= 97) & (data != 123) & (data != 124) & (data != 125) | (data <= 32)
+    return ((data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(18))[fit[:-2] & fit[1:-1] & fit[2:]]
 
 
 @dataclass
@@ -56,8 +62,10 @@ class TrigramModel:
         counts = np.bincount(_trigrams(text), minlength=TRIGRAMS)
         used = np.flatnonzero(counts)
         total = counts[used] @ self.logs[used]
-        n = counts.sum()
-        return None if total.max() / n < -np.log(TRIGRAMS) - 2 else ((total - total.max()) / np.sqrt(n)).tolist()
+        n = max(1, counts.sum())
+        if n >= TELLING and total.max() / n < -np.log(TRIGRAMS) - 2:
+            return None
+        return ((total - total.max()) / np.sqrt(n)).tolist()
 
 
 def _count(batches):

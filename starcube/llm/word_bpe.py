@@ -19,7 +19,6 @@ import base64
 import os
 import pickle
 import zlib
-from collections import Counter
 from itertools import chain
 
 import numpy as np
@@ -33,8 +32,10 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from starcube.llm.pretokens import gather, pretokens, spans
 from starcube.llm.storage import staged, table
 
-#: Characters of text in a block; bounds the memory of a task. A longer text is a block by itself.
-BLOCK_CHARS = 12_000_000
+#: Characters of text in a block, which bound the memory of a task, unless a single text is longer.
+BLOCK_CHARS = 32_000_000
+#: Characters whose words are in memory as strings at a time.
+BATCH_CHARS = 4_000_000
 
 
 def _pack(*parts) -> bytes:
@@ -63,28 +64,50 @@ def _from_planes(planes: list[bytes]) -> np.ndarray:
     return out
 
 
+class _Block:
+    """Documents whose words are numbered together, in the order in which they first come."""
+
+    def __init__(self):
+        self.keys: list = []
+        self.sizes: list[int] = []
+        self.number: dict[str, int] = {}
+        self.order: list[np.ndarray] = []
+        self.chars = 0
+
+    def add(self, keys: list, texts: list[str]) -> None:
+        pieces = [pretokens(text) for text in texts]
+        for word in dict.fromkeys(chain.from_iterable(pieces)):
+            self.number.setdefault(word, len(self.number))
+        self.order.append(np.fromiter(map(self.number.__getitem__, chain.from_iterable(pieces)), np.uint32))
+        self.keys += keys
+        self.sizes += map(len, pieces)
+        self.chars += sum(map(len, texts))
+
+    def row(self, block: int, buckets: int, schema: pa.Schema) -> pa.RecordBatch:
+        order = np.concatenate(self.order)
+        by_count = np.argsort(-np.bincount(order, minlength=len(self.number)), kind="stable")
+        rank = np.empty(len(by_count), np.uint32)
+        rank[by_count] = np.arange(len(by_count))
+        dealt: list[list[tuple[str, int]]] = [[] for _ in range(buckets)]
+        for word, own in zip(self.number, rank.tolist(), strict=True):
+            dealt[zlib.crc32(word.encode()) % buckets].append((word, own))
+        words = [_pack([n for _, n in own], [word for word, _ in own]) for own in map(sorted, dealt)]
+        values = [block, self.keys, _pack(self.sizes, _planes(rank[order])), words]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
+
+
 def _split(buckets: int, schema: pa.Schema):
     def run(batches):
-        block = TaskContext.get().partitionId() << 32
+        number, block = TaskContext.get().partitionId() << 32, _Block()
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for start, end in spans(texts, BLOCK_CHARS):
-                pieces = [pretokens(text) for text in texts[start:end]]
-                counts: Counter[str] = Counter(chain.from_iterable(pieces))
-                words = [word for word, _ in counts.most_common()]
-                number = dict(zip(words, range(len(words)), strict=True))
-                order = np.fromiter(map(number.__getitem__, chain.from_iterable(pieces)), np.uint32)
-                dealt: list[list[int]] = [[] for _ in range(buckets)]
-                for i, word in enumerate(words):
-                    dealt[zlib.crc32(word.encode()) % buckets].append(i)
-                row = {
-                    "block": [block],
-                    "keys": pa.array([batch.column(0).slice(start, end - start).to_pylist()], schema.field("keys").type),
-                    "positions": [_pack([len(p) for p in pieces], _planes(order))],
-                    "words": [[_pack(np.array(own, np.uint32), [words[i] for i in own]) for own in dealt]],
-                }
-                yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) if f.name != "keys" else row["keys"] for f in schema], schema=schema)
-                block += 1
+            keys, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
+            for start, end in spans(texts, BATCH_CHARS):
+                block.add(keys[start:end], texts[start:end])
+                if block.chars >= BLOCK_CHARS:
+                    yield block.row(number, buckets, schema)
+                    number, block = number + 1, _Block()
+        if block.keys:
+            yield block.row(number, buckets, schema)
 
     return run
 
@@ -114,7 +137,7 @@ def _reassemble(schema: pa.Schema):
     def run(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
         out = []
         parts = [_unpack(x) for x in encoded.column("ids").to_pylist()]
-        numbers = np.concatenate([p[0] for p in parts])
+        numbers = np.concatenate([np.array(p[0], np.int64) for p in parts])
         lengths = np.concatenate([np.array(p[1], np.int64) for p in parts])
         flat = np.concatenate([p[2] for p in parts])
         starts = np.cumsum(lengths) - lengths
@@ -122,9 +145,11 @@ def _reassemble(schema: pa.Schema):
         by_number[numbers] = np.arange(len(numbers))
         for keys, positions in zip(blocks.column("keys"), blocks.column("positions").to_pylist(), strict=True):
             sizes, planes = _unpack(positions)
-            ids, ends = gather(flat, starts, lengths, by_number[_from_planes(planes)])
-            cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
-            data = [ids[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+            order, data, at = _from_planes(planes), [], 0
+            for size in sizes:
+                ids, _ = gather(flat, starts, lengths, by_number[order[at : at + size]])
+                data.append(ids.astype("<u4").tobytes())
+                at += size
             out.append(pa.Table.from_arrays([keys.values.cast(schema.field(0).type), pa.array(data, pa.binary())], schema=schema))
         return pa.concat_tables(out)
 
