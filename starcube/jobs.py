@@ -8,6 +8,7 @@ over different sources never mix and reruns over the same sources resume.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,11 @@ def _place(spark: SparkSession, source_dir: str, job: str) -> str:
     return work_location(spark, "starcube", job, L.source_fingerprint(spark, source_dir))
 
 
+def _lasting_place(spark: SparkSession, source_dir: str, job: str) -> str:
+    """A folder for jobs that go on where they stopped, whatever has changed in the sources."""
+    return work_location(spark, "starcube", job, hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:20])
+
+
 # ---- staging and source checks ---------------------------------------------------------------
 
 
@@ -213,9 +219,8 @@ def bulk_load(spark: SparkSession, source_dir: str) -> DataFrame:
     mapping = {"order_key": "order_id", "seller": "seller_id", "date_key": "date_id",
                "state_label": "status", "channel_label": "channel", "total": "total_paid"}
     path = f"{_place(spark, source_dir, 'bulk_load')}/{uuid.uuid4().hex}"
-    spark.createDataFrame([], TABLES["dim_order"].schema).write.parquet(path)
     L.bulk_load(renamed, path, "dim_order", mapping)
-    return spark.read.schema(TABLES["dim_order"].schema).parquet(path)
+    return L.loaded_table(spark, path, "dim_order")
 
 
 def full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,22 +247,20 @@ def cube_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge header changes by modification day; returns dim_order after the last batch."""
-    location = _place(spark, source_dir, "order_merge")
+    """Merge header changes by modification day; returns the stored dim_order after the last batch."""
+    location = _lasting_place(spark, source_dir, "order_merge")
     header = Sources(spark, source_dir)["order_header"]
-    state_path = S.merge_order_batches(spark, header, location)
-    state = spark.read.parquet(state_path)
-    return S.dim_order_with_placeholders(state, M.placeholder_orders(spark))
+    return spark.read.parquet(f"{S.merge_order_batches(spark, header, location)}/dim_order")
 
 
 def stream_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the orders stream over the header extract until caught up; returns the maintained fact."""
-    place = _place(spark, source_dir, "stream_fact_orders")
-    query = S.start_fact_orders_stream(
-        spark, source_dir, f"{place}/output", f"{place}/checkpoint",
-        file_glob=source_path("", "order_header").lstrip("/"),
-    )
-    query.awaitTermination()
+    """Run the orders stream over the header extract until caught up; returns the maintained fact.
+
+    The extract may be one file or a folder of files, which may gain files between two runs.
+    """
+    place = _lasting_place(spark, source_dir, "stream_fact_orders")
+    header = f"{source_path(source_dir, 'order_header')}*"
+    S.start_fact_orders_stream(spark, header, f"{place}/output", f"{place}/checkpoint").awaitTermination()
     current = S.streamed_current_orders(spark, f"{place}/output")
     return S.fact_orders_with_placeholders(current, M.placeholder_orders(spark))
 

@@ -33,11 +33,14 @@ def duplicate_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Non-null references absent from the parent: child_table, child_column, value, rows."""
-    keys = parent.select(F.col(parent_column).alias("_ref")).distinct()
+    """Non-null references absent from the parent: child_table, child_column, value, rows.
+
+    References are counted before the join, so a value that most rows share is one row there.
+    """
+    keys = parent.select(F.col(parent_column).alias("_ref"))
     refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-    missing = refs.join(keys, "_ref", "left_anti")
-    return missing.groupBy("_ref").agg(F.count(F.lit(1)).alias("rows")).select(
+    counted = refs.groupBy("_ref").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(keys, "_ref", "left_anti").select(
         F.lit(child_table).alias("child_table"),
         F.lit(column).alias("child_column"),
         F.col("_ref").cast("string").alias("value"),

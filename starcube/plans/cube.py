@@ -264,9 +264,10 @@ class SalesCube:
         measures = [F.sum("order_total").alias("order_value"), _count().alias("order_rows")]
         direct = cells.groupBy(F.col("seller_id").alias("role_seller")).agg(*measures).withColumn("role", F.lit("direct"))
         via = cells.groupBy(F.col("order_seller_id").alias("role_seller")).agg(*measures).withColumn("role", F.lit("via_order"))
-        names = self.seller_attributes("full_name").withColumnRenamed("seller_id", "role_seller")
+        names = self.seller_attributes("full_name").select(
+            F.col("seller_id").alias("role_seller"), "full_name", F.lit(True).alias("found"))
         per_seller = direct.unionByName(via).join(names, "role_seller", "left")
-        name = F.when(F.col("role_seller").isNull() | F.col("full_name").isNull(), F.lit("Unknown")).otherwise(F.col("full_name"))
+        name = F.when(F.col("found").isNull(), F.lit("Unknown")).otherwise(F.col("full_name"))
         return per_seller.groupBy("role", name.alias("seller_name")).agg(
             F.sum("order_value").cast("decimal(20,2)").alias("order_value"),
             F.sum("order_rows").cast("bigint").alias("order_rows"),

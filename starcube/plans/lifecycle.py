@@ -55,7 +55,9 @@ def _join(*parts: str) -> str:
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -128,11 +130,11 @@ def create_warehouse(spark: SparkSession, name: str, location: str) -> DataFrame
 
 
 def bulk_load(df: DataFrame, path: str, table: str, mapping: Mapping[str, str]) -> None:
-    """Append ``df`` to the table directory ``path`` through ``mapping`` (input column -> table column).
+    """Append ``df`` to the table at ``path`` through ``mapping`` (input column -> table column).
 
     Input columns the mapping leaves out are dropped. The mapping and types are checked before
-    anything is written; the append itself is one Spark job, whose commit makes all of its files
-    visible together, and an aborted job leaves the table as it was.
+    anything is written. The rows go to a folder of their own, which one log row then makes part of
+    the table: :func:`loaded_table` never sees part of a load, and a load that fails changes nothing.
     """
     spec = TABLES[table]
     targets = set(mapping.values())
@@ -143,7 +145,18 @@ def bulk_load(df: DataFrame, path: str, table: str, mapping: Mapping[str, str])
     inverse = {dst: src for src, dst in mapping.items()}
     fields = {f.name: f.dataType for f in spec.schema.fields}
     rows = df.select(*[F.col(inverse[c]).cast(fields[c]).alias(c) for c in spec.column_names])
-    rows.write.mode("append").parquet(path)
+    folder = _join(path, "loads", uuid.uuid4().hex)
+    rows.write.parquet(folder)
+    log = df.sparkSession.createDataFrame([(folder,)], "folder string")
+    log.coalesce(1).write.mode("append").parquet(_join(path, "_loads"))
+
+
+def loaded_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The rows of all finished loads of the table at ``path``."""
+    log = _read_log(spark, _join(path, "_loads"))
+    folders = [r["folder"] for r in log.collect()] if log is not None else []
+    schema = TABLES[table].schema
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 # ---- full reload -----------------------------------------------------------------------------
@@ -316,7 +329,7 @@ def reload_with_quarantine(spark: SparkSession, source_dir: str, location: str)
         built = spark.read.schema(spec.schema).parquet(paths[table])
         flagged = _flags(built, table, clean).cache()
         bad = F.col("_pk") | F.col("_fk") | F.col("_nn") | F.col("_fit")
-        values = F.to_json(F.struct(*spec.column_names))
+        values = F.to_json(F.struct(*spec.column_names), {"ignoreNullFields": "false"})
         for flag, rule in rules.items():
             flagged.where(F.col(flag)).select(
                 F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), values.alias("row_values")

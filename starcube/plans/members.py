@@ -59,7 +59,7 @@ def placeholder_orders(spark: SparkSession, years: Sequence[int] = PLACEHOLDER_Y
     """
     rows = [
         (-code, labels.STATUS_LABELS[code], year * 10000 + 101)
-        for code, year in zip(sorted(labels.STATUS_LABELS), years)
+        for code, year in zip(sorted(labels.STATUS_LABELS), years, strict=True)
     ]
     return spark.createDataFrame(rows, "order_id bigint, status string, date_id int").select(
         "order_id",

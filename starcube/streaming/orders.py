@@ -11,8 +11,8 @@ orders.
   micro-batch's updated orders are written by ``foreachBatch`` into a directory named by the batch
   id, overwritten on replay, so a restart from the checkpoint neither loses nor duplicates rows.
 * :func:`merge_order_batches`: batch-incremental. Header rows are cut into batches by the day of
-  ``modified_ts``; pending batches are merged into the stored state in day order and each merge
-  records the days it applied, so a rerun applies every remaining batch exactly once.
+  ``modified_ts``; new and changed batches are merged into the stored tables in day order and each
+  merge records what it applied, so a rerun applies every remaining batch exactly once.
 """
 
 from __future__ import annotations
@@ -63,17 +63,14 @@ def start_fact_orders_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Start maintaining current orders from header files arriving in the folder ``input_path``.
+    """Start maintaining current orders from header files arriving at ``input_path``.
 
-    ``file_glob`` restricts the files read to matching names. Files are read oldest first. With
+    The path may be a pattern of files or folders. Files are read oldest first. With
     ``available_now`` the query processes what is there and stops; otherwise it keeps running.
     Progress and state live under ``checkpoint_path``.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS["order_header"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(input_path)
@@ -113,7 +110,9 @@ def dim_order_with_placeholders(orders: DataFrame, placeholders: DataFrame) -> D
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -122,44 +121,46 @@ def merge_order_batches(
     order_header: DataFrame,
     location: str,
     days_per_merge: int | None = None,
-    max_merges: int | None = None,
 ) -> str:
-    """Merge pending daily batches of ``order_header`` into the stored order state; return its path.
+    """Merge changed daily batches of ``order_header`` into the stored tables; return their folder.
 
-    A batch is the header rows modified on one day. Batches already recorded in the merge log are
-    skipped. Pending batches are merged in day order, ``days_per_merge`` days per merge (all at
-    once when None); each merge writes a new state directory and then appends one log row with
-    that directory and the days it applied. A merge cut off before its log row is simply redone.
+    The folder holds ``orders`` (the merge state), ``dim_order`` and ``fact_orders``, both with the
+    placeholder orders. A batch is the header rows modified on one day; rows without a modification
+    time form a batch of their own. The merge log keeps each applied day's number of rows and a hash of
+    their versions, and a day is merged again when either differs, so rows that arrive later for an
+    applied day count. Merging rows twice changes nothing.
+
+    Batches are merged in day order, ``days_per_merge`` days per merge (all at once when None). Each
+    merge writes a new folder and then appends one log row; a merge cut off before that is redone.
     """
     log_path = _join(location, "_merges")
     log = _read(spark, log_path)
-    applied: set = set()
-    state_path = None
+    applied: dict = {}
+    folder = None
     if log is not None:
-        for r in log.select("days", "state_path", "merged_ns").orderBy("merged_ns").collect():
-            applied.update(r["days"])
-            state_path = r["state_path"]
-    rows = order_header.select(*ORDER_STATE_COLUMNS).withColumn("_day", F.to_date("modified_ts"))
-    days = sorted(r["_day"] for r in rows.select("_day").distinct().collect())
-    pending = [d for d in days if d not in applied]
+        for r in log.orderBy("merged_ns").collect():
+            applied.update({d["day"]: (d["rows"], d["versions"]) for d in r["days"]})
+            folder = r["folder"]
+    day = F.coalesce(F.to_date("modified_ts"), F.lit("0001-01-01").cast("date"))
+    rows = order_header.select(*ORDER_STATE_COLUMNS).withColumn("_day", day)
+    version = F.xxhash64(*ORDER_STATE_COLUMNS).cast("decimal(38,0)")
+    found = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("rows"), F.sum(version).cast("string").alias("versions"))
+    days = {r["_day"]: (r["rows"], r["versions"]) for r in found.collect()}
+    pending = sorted(d for d, seen in days.items() if applied.get(d) != seen)
     step = days_per_merge or max(len(pending), 1)
-    merges = 0
-    for i in range(0, len(pending), step):
-        if max_merges is not None and merges >= max_merges:
-            break
+    placeholders = M.placeholder_orders(spark)
+    for i in range(0, len(pending), step) if pending or folder else [0]:
         chunk = pending[i:i + step]
         batch = rows.where(F.col("_day").isin(chunk)).drop("_day")
-        state = spark.read.parquet(state_path) if state_path else None
+        state = spark.read.parquet(_join(folder, "orders")) if folder else None
         merged = latest_per_order(batch if state is None else state.unionByName(batch))
-        new_path = _join(location, "state", uuid.uuid4().hex)
-        merged.write.parquet(new_path)
+        folder = _join(location, "merged", uuid.uuid4().hex)
+        merged.write.parquet(_join(folder, "orders"))
+        orders = spark.read.parquet(_join(folder, "orders"))
+        dim_order_with_placeholders(orders, placeholders).write.parquet(_join(folder, "dim_order"))
+        fact_orders_with_placeholders(orders, placeholders).write.parquet(_join(folder, "fact_orders"))
         spark.createDataFrame(
-            [(time.time_ns(), new_path, chunk)], "merged_ns long, state_path string, days array<date>"
+            [(time.time_ns(), folder, [(d, *days[d]) for d in chunk])],
+            "merged_ns long, folder string, days array<struct<day: date, rows: long, versions: string>>",
         ).coalesce(1).write.mode("append").parquet(log_path)
-        state_path = new_path
-        merges += 1
-    if state_path is None:
-        empty = spark.createDataFrame([], order_header.select(*ORDER_STATE_COLUMNS).schema)
-        state_path = _join(location, "state", uuid.uuid4().hex)
-        empty.write.parquet(state_path)
-    return state_path
+    return folder

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -119,20 +120,23 @@ def test_create_warehouse_twice(spark, scratch):
 
 def test_bulk_load_maps_appends_and_fails_cleanly(spark, scratch):
     path = os.path.join(scratch, "dim_order")
-    spark.createDataFrame([], TABLES["dim_order"].schema).write.parquet(path)
+    assert L.loaded_table(spark, path, "dim_order").count() == 0
     rows = spark.createDataFrame(
         [(1, None, 20120101, "Enviado", "Internet", dec("1.50"), "x")],
         "k long, s long, d int, st string, ch string, tot decimal(10,2), note string",
     )
     mapping = {"k": "order_id", "s": "seller_id", "d": "date_id", "st": "status", "ch": "channel", "tot": "total_paid"}
     L.bulk_load(rows, path, "dim_order", mapping)
-    back = spark.read.parquet(path)
+    back = L.loaded_table(spark, path, "dim_order")
     assert back.columns == TABLES["dim_order"].column_names and back.count() == 1
     L.bulk_load(rows, path, "dim_order", mapping)
-    assert spark.read.parquet(path).count() == 2
+    assert L.loaded_table(spark, path, "dim_order").count() == 2
     with pytest.raises(ValueError):
         L.bulk_load(rows, path, "dim_order", {"k": "order_id"})
-    assert spark.read.parquet(path).count() == 2
+    broken = rows.withColumn("k", F.raise_error(F.lit("made up for the test")).cast("long"))
+    with pytest.raises(Exception, match="made up"):
+        L.bulk_load(broken, path, "dim_order", mapping)
+    assert L.loaded_table(spark, path, "dim_order").count() == 2
 
 
 def test_cube_refresh_replaces_summaries(spark, clean_sources, scratch):
@@ -144,3 +148,10 @@ def test_cube_refresh_replaces_summaries(spark, clean_sources, scratch):
     assert totals == {"price_gap": wh.table("fact_price_gap").count(),
                       "currency_sales": wh.table("fact_currency_sales").count(),
                       "orders": wh.table("fact_orders").count()}
+
+
+def test_quarantined_row_shows_its_null_columns(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    L.reload_with_quarantine(spark, source, scratch)
+    found = spark.read.parquet(os.path.join(scratch, "quarantine_runs", "*", "quarantine")).collect()
+    assert found and all(list(json.loads(r.row_values)) == TABLES[r.table_name].column_names for r in found)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from starcube.plans import facts as FA
+from starcube import jobs
 from starcube.plans import members as M
 from starcube.plans.warehouse import Warehouse
 from starcube.sources.reader import read_source
@@ -31,15 +31,36 @@ def test_stream_restart_without_loss_or_duplication(spark, data_dir, scratch):
     assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_stream_job_reads_files_and_folders_and_resumes(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    header = read_source(spark, source, "order_header")
+    folder = os.path.join(scratch, "extract")
+    late = F.to_date("modified_ts") >= F.lit("2013-01-01")
+    header.where(~late).write.parquet(os.path.join(folder, "order_header.parquet"))
+    assert jobs.stream_fact_orders(spark, folder).count() < jobs.stream_fact_orders(spark, source).count()
+    header.where(late).write.mode("append").parquet(os.path.join(folder, "order_header.parquet"))
+    expected = [tuple(r) for r in Warehouse.from_sources(spark, source).table("fact_orders").collect()]
+    assert_same_rows([tuple(r) for r in jobs.stream_fact_orders(spark, folder).collect()], expected)
+    assert_same_rows([tuple(r) for r in jobs.stream_fact_orders(spark, source).collect()], expected)
+
+
 def test_incremental_merge_equals_full_build(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     header = read_source(spark, source, "order_header")
     location = os.path.join(scratch, "merge")
-    S.merge_order_batches(spark, header, location, days_per_merge=400, max_merges=1)
-    S.merge_order_batches(spark, header, location, days_per_merge=400)
-    state_path = S.merge_order_batches(spark, header, location)
-    merged = S.dim_order_with_placeholders(spark.read.parquet(state_path), M.placeholder_orders(spark))
-    expected = Warehouse.from_sources(spark, source).table("dim_order")
-    assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in expected.collect()])
-    fact = S.fact_orders_with_placeholders(spark.read.parquet(state_path), M.placeholder_orders(spark))
-    assert fact.count() == FA.fact_orders(Warehouse.from_sources(spark, source)["order_header"]).count() + 6
+    S.merge_order_batches(spark, header.where("modified_ts < '2012-06-01'"), location)
+    folder = S.merge_order_batches(spark, header, location, days_per_merge=600)
+    assert S.merge_order_batches(spark, header, location) == folder  # a replay merges nothing
+    warehouse = Warehouse.from_sources(spark, source)
+    for table in ("dim_order", "fact_orders"):
+        stored = spark.read.parquet(os.path.join(folder, table))
+        assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in warehouse.table(table).collect()])
+
+
+def test_a_later_revision_of_an_applied_day_wins(spark, data_dir, scratch):
+    header = read_source(spark, os.path.join(data_dir, "sf0.001"), "order_header")
+    first = header.where("status = 1 and modified_ts is not null").orderBy('order_id').limit(1)
+    again = first.withColumn("revision", (F.col("revision") + 1).cast("short")).withColumn("status", F.lit(5))
+    S.merge_order_batches(spark, first, scratch)
+    folder = S.merge_order_batches(spark, first.unionByName(again), scratch)
+    assert [r.status for r in spark.read.parquet(os.path.join(folder, "orders")).collect()] == [5]
