@@ -33,9 +33,9 @@ from starcube.llm.pretokens import gather, pretokens, spans
 from starcube.llm.storage import staged, table
 
 #: Characters of text in a block, which bound the memory of a task, unless a single text is longer.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 16_000_000
 #: Characters whose words are in memory as strings at a time.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 
 
 def _pack(*parts) -> bytes:
