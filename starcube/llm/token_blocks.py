@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,8 +37,8 @@ LANES = 1024
 CHECKPOINT_STEPS = 512
 BLOCK_TOKENS = 1 << 20
 BATCH_CHARS = 8_000_000
-#: Words that a worker keeps with their ids; it forgets them all when there are more.
-KNOWN_WORDS = 1_000_000
+#: Words that a worker keeps with their ids from task to task; it forgets them all when there are more.
+KNOWN_WORDS = 1_500_000
 
 _LOW = np.uint64(1 << 31)  # states stay in [2**31, 2**63)
 _WORD = np.uint64(32)
@@ -130,10 +132,10 @@ class _Tokenizer:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in plain]
         self.letters = {b: b for b in plain} | {b: 256 + i for i, b in enumerate(other)}
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, word: str) -> np.ndarray:
-        return np.array([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))], np.uint16)
+    def ids(self, word: str) -> bytes:
+        return array("H", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [pretokens(text) for text in texts]
@@ -148,16 +150,21 @@ class _Tokenizer:
             own.append(self.known[word])
         if not own:
             return [np.zeros(0, np.uint16) for _ in texts]
-        lengths = np.fromiter(map(len, own), np.int64, len(own))
+        lengths = np.fromiter(map(len, own), np.int64, len(own)) // 2
         order = np.fromiter(map(words.__getitem__, chain.from_iterable(pieces)), np.int64)
-        flat, ends = gather(np.concatenate(own), np.cumsum(lengths) - lengths, lengths, order)
+        flat, ends = gather(np.frombuffer(b"".join(own), np.uint16), np.cumsum(lengths) - lengths, lengths, order)
         cuts = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])]
         return [flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> _Tokenizer:
+    return _Tokenizer(definition)
+
+
 def _tokenize(definition):
     def run(batches):
-        tokenizer = _Tokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for a, b in spans(texts, BATCH_CHARS):
@@ -170,9 +177,7 @@ def _tokenize(definition):
 def _count(batches):
     total = np.zeros(1 << 16, np.int64)
     for batch in batches:
-        for ids in batch.column(0).to_pylist():
-            own = np.bincount(np.frombuffer(ids, "<u2"))
-            total[: len(own)] += own
+        total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2"), minlength=len(total))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(total[used])], ["id", "n"])
 
