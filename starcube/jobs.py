@@ -19,6 +19,7 @@ from starcube.plans import facts as FA
 from starcube.plans import lifecycle as L
 from starcube.plans import members as M
 from starcube.plans import quality as Q
+from starcube.plans import reports as R
 from starcube.plans.cube import SalesCube
 from starcube.plans.model import TABLES
 from starcube.plans.warehouse import Warehouse
@@ -385,27 +386,56 @@ def price_gap_by_territory_year(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def localize_captions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Localize country, state, currency and product captions through dictionaries.
+    """Country, state, currency and product names with their captions from the caption dictionary.
 
-    Example dictionaries: countries from the territory captions, states and currencies empty
-    (states then show null, currencies keep their name), products mapped by their own names
-    (so every product keeps a caption and unknown ones get 'Producto desconocido').
+    Without an entry a state has no caption, a product is 'Producto desconocido', and countries and
+    currencies keep their name.
     """
     sources = Sources(spark, source_dir)
-    countries = spark.createDataFrame(CAP.COUNTRY_CAPTIONS, "source string, caption string")
-    empty = spark.createDataFrame([], "source string, caption string")
-    products = sources["product"].select(F.col("name").alias("source"), F.col("name").alias("caption"))
-    parts = [
-        CAP.localize(sources["country_region"].select(F.col("country_code").alias("key"), "name"),
-                     "name", countries, "caption", CAP.KEEP).withColumn("entity", F.lit("country")),
-        CAP.localize(sources["state_province"].select(F.col("state_id").cast("string").alias("key"), "name"),
-                     "name", empty, "caption", None).withColumn("entity", F.lit("state")),
-        CAP.localize(sources["currencies"].select(F.col("currency_code").alias("key"), "name"),
-                     "name", empty, "caption", CAP.KEEP).withColumn("entity", F.lit("currency")),
-        CAP.localize(sources["product"].select(F.col("product_id").cast("string").alias("key"), "name"),
-                     "name", products, "caption", CAP.UNKNOWN_PRODUCT).withColumn("entity", F.lit("product")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("entity", "key", "name", "caption")
+    entries = CAP.entries(sources["caption_dictionary"])
+    out = None
+    for entity, table, key, on_miss in (
+        ("country", "country_region", "country_code", CAP.KEEP),
+        ("state", "state_province", "state_id", None),
+        ("currency", "currencies", "currency_code", CAP.KEEP),
+        ("product", "product", "product_id", CAP.UNKNOWN_PRODUCT),
+    ):
+        names = sources[table].select(F.lit(entity).alias("entity"), F.col(key).cast("string").alias("key"), "name")
+        part = CAP.localize(names, "name", entries.where(F.col("entity") == entity), "caption", on_miss)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---- reports ---------------------------------------------------------------------------------
+
+
+def price_gap_by_product_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.price_gap_by_product_number(_wh(spark, source_dir), Sources(spark, source_dir)["caption_dictionary"])
+
+
+def seller_quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.seller_quota_attainment(_wh(spark, source_dir))
+
+
+def late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.late_order_report(_wh(spark, source_dir))
+
+
+def fact_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.fact_coverage(_wh(spark, source_dir))
+
+
+def sales_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sales_revaluation(_wh(spark, source_dir))
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.price_change_effect(_wh(spark, source_dir))
+
+
+def order_value_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.order_value_trend(_wh(spark, source_dir))
+
+
+def cube_member_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.cube_member_catalog(_cube(spark, source_dir), Sources(spark, source_dir)["caption_dictionary"])

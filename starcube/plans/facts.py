@@ -37,26 +37,29 @@ def order_lines(
 
 
 def list_price_in_force(
-    lines: DataFrame, product: DataFrame, price_history: DataFrame, bounds: dict[str, int] | None = None
+    lines: DataFrame, product: DataFrame, price_history: DataFrame, bounds: dict[str, int] | None = None,
+    all_lines: bool = False,
 ) -> DataFrame:
     """Add ``list_price_used`` and ``from_history`` to lines that have a product row.
 
     The price in force is the product's history row with the latest start on or before the order
     date (the same day counts; end dates are ignored); ties on a start take the highest price,
     nulls lowest. With no such row, or a null price in it, the product's current list price is
-    used. Lines whose product is unknown drop out. ``bounds`` may give proven row bounds of
-    ``product`` and ``price_history``.
+    used. Lines whose product is unknown drop out; with ``all_lines`` they stay, and a column
+    ``product_known`` tells them apart. ``bounds`` may give proven row bounds of ``product`` and
+    ``price_history``.
     """
     bounds = bounds or {}
+    known = [F.lit(True).alias("product_known")] if all_lines else []
     current = bounded_broadcast(
-        product.select("product_id", F.col("list_price").alias("_current_price")),
+        product.select("product_id", F.col("list_price").alias("_current_price"), *known),
         known_rows=bounds.get("product"),
     )
     history = price_history.select(
         "product_id", F.to_date("start_date").alias("start_day"), "list_price"
     )
     intervals = validity_intervals(history, "product_id", "start_day", "list_price")
-    with_product = lines.join(current, "product_id")
+    with_product = lines.join(current, "product_id", "left" if all_lines else "inner")
     priced = asof_join(
         with_product, intervals, "product_id", F.to_date("order_date"), "start_day",
         ["list_price"], matched_col="_matched", known_rows=bounds.get("price_history"),

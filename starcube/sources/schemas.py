@@ -140,4 +140,14 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The extracts that the warehouse is loaded from.
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
+
+# Spanish captions of names in the extracts; only reports read them.
+SOURCE_SCHEMAS["caption_dictionary"] = _schema(
+    ("entry_id", T.LongType()),
+    ("entity", T.StringType()),
+    ("source_text", T.StringType()),
+    ("caption", T.StringType()),
+    ("modified_ts", TS),
+)
