@@ -22,6 +22,7 @@ from starcube.plans import quality as Q
 from starcube.plans import reports as R
 from starcube.plans.cube import SalesCube
 from starcube.plans.model import TABLES
+from starcube.plans.questions import query
 from starcube.plans.warehouse import Warehouse
 from starcube.session import work_location
 from starcube.sources import integrity
@@ -406,6 +407,21 @@ def localize_captions(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def cube_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of all three facts by year and colour, for in-person sales of North America's sellers."""
+    return query(
+        _cube(spark, source_dir), ["total_gap", "sales_amount", "order_value"], ["year", "color"],
+        {"channel": ["Presencial"], "group_name": ["América del Norte"]},
+    )
+
+
+def published_business_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the warehouse without its faulty rows and answer the business questions from its tables."""
+    location = _place(spark, source_dir, "published_answers")
+    L.reload_with_quarantine(spark, source_dir, location)
+    return R.business_answers({name: L.read_table(spark, location, name) for name in TABLES})
+
+
 # ---- reports ---------------------------------------------------------------------------------
 
 

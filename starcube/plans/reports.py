@@ -6,11 +6,13 @@ only ever meet those sums.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.functions import captions, dates, labels, money
-from starcube.operators.cube import ratio
+from starcube.operators.cube import ratio, share_of_total
 from starcube.plans import facts as FA
 from starcube.plans.cube import SalesCube
 from starcube.plans.warehouse import Warehouse
@@ -193,6 +195,27 @@ def order_value_trend(warehouse: Warehouse) -> DataFrame:
     return trend.select("*", ratio(F.col("order_value") - F.col("prior_year_value"), F.col("prior_year_value")).alias("growth"))
 
 
+def business_answers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The three business questions by year, from the tables of a published warehouse alone.
+
+    Price gap: its average for each line. Currency sales: by currency, with the average rate. Order status:
+    the share of the year's real orders; placeholders give a status without orders its row.
+    """
+    days = tables["dim_date"].select("date_id", "year")
+    amount = lambda value: F.sum(value).cast("decimal(38,6)").alias("amount")
+    gap = tables["fact_price_gap"].join(days, "date_id", "left").groupBy(
+        F.lit("price_gap").alias("question"), "year", F.lit(None).cast("string").alias("member")
+    ).agg(_rows().alias("rows"), amount("total_gap")).withColumn("ratio", ratio("amount", "rows"))
+    sales = tables["fact_currency_sales"].join(days, "date_id", "left").groupBy(
+        F.lit("currency_sales").alias("question"), "year", F.col("currency_id").alias("member")
+    ).agg(_rows().alias("rows"), amount("amount"), ratio(F.sum("rate"), _rows()).alias("ratio"))
+    orders = tables["fact_orders"].join(tables["dim_order"].select("order_id", "status"), "order_id", "left")
+    status = orders.join(days, "date_id", "left").groupBy(
+        F.lit("order_status").alias("question"), "year", F.col("status").alias("member")
+    ).agg(F.count_if(F.col("order_id") >= 0).alias("rows"), amount("order_total")).withColumn("ratio", share_of_total("rows", ["year"]))
+    return gap.unionByName(sales).unionByName(status)
+
+
 # The attributes that users choose members of, by table.
 CATALOG = {
     "dim_product": ("name", "product_number", "production_type", "color", "size"),
