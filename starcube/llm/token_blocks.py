@@ -18,6 +18,7 @@ import os
 import struct
 import zlib
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -121,6 +122,19 @@ def decode_block(data: bytes, table_: Frequencies, symbols: np.ndarray, first: i
     return ids
 
 
+class _Words(dict):
+    """Numbers words as they are first looked up, and keeps the ids of all of them in one array."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode, self.ids, self.ends = encode, array("H"), array("q", [0])
+
+    def __missing__(self, word: str) -> int:
+        self.ids.frombytes(self.encode(word))
+        self.ends.append(len(self.ids))
+        self[word] = number = len(self)
+        return number
+
+
 class _Tokenizer:
     """Encodes by the words that a byte-level tokenizer's model sees, each distinct word once in a while."""
 
@@ -132,27 +146,18 @@ class _Tokenizer:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in plain]
         self.letters = {b: b for b in plain} | {b: 256 + i for i, b in enumerate(other)}
-        self.known: dict[str, bytes] = {}
+        self.known = _Words(self.ids)
 
     def ids(self, word: str) -> bytes:
         return array("H", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [pretokens(text) for text in texts]
-        words = dict.fromkeys(chain.from_iterable(pieces))
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        own = []
-        for i, word in enumerate(words):
-            words[word] = i
-            if word not in self.known:
-                self.known[word] = self.ids(word)
-            own.append(self.known[word])
-        if not own:
-            return [np.zeros(0, np.uint16) for _ in texts]
-        lengths = np.fromiter(map(len, own), np.int64, len(own)) // 2
-        order = np.fromiter(map(words.__getitem__, chain.from_iterable(pieces)), np.int64)
-        flat, ends = gather(np.frombuffer(b"".join(own), np.uint16), np.cumsum(lengths) - lengths, lengths, order)
+            self.known = _Words(self.ids)
+        pieces = [pretokens(text) for text in texts]
+        order = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
+        ends = np.array(self.known.ends)
+        flat, ends = gather(np.array(self.known.ids), ends[:-1], np.diff(ends), order)
         cuts = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])]
         return [flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
