@@ -47,6 +47,19 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``staged``, but dealt out by ``key`` as shuffles are: grouping by it doesn't move the rows again."""
+    spark = frame.sparkSession
+    bound_batches(spark)
+    own = f"{name}_{uuid.uuid4().hex}"
+    path = work_location(spark, "llm", name, own)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(own)
+    rows = spark.table(own)
+    spark.sql(f"DROP TABLE {own}")  # the catalog's entry alone: files at a path of their own stay
+    return rows
+
+
 def small(frame: DataFrame, rows: int = 500_000) -> DataFrame:
     """Marks a staged table of short rows for broadcast if it has at most so many; Spark shuffles larger ones."""
     return F.broadcast(frame) if frame.count() <= rows else frame

@@ -3,7 +3,7 @@
 Texts are split into pre-tokens, a block of documents at a time. A block keeps its distinct words and
 the sequence of their numbers by position. The words of all blocks are dealt out by their hash, so that
 each distinct word is encoded in one task, once; the ids go back to the blocks, which reassemble every
-document by position. Decoding joins the ids with the table of token bytes.
+document by position. Blocks are stored in buckets, so that only words and their ids are shuffled. Decoding joins the ids with the table of token bytes.
 
 A word comes at most once from each block, however frequent it is, so that no word is a hot key.
 
@@ -20,6 +20,7 @@ import os
 import pickle
 import zlib
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from starcube.llm.pretokens import gather, pretokens, spans
-from starcube.llm.storage import staged, table
+from starcube.llm.storage import bucketed, table
 
 #: Characters of text in a block, which bound the memory of a task, unless a single text is longer.
 BLOCK_CHARS = 16_000_000
@@ -53,7 +54,7 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def _planes(numbers: np.ndarray) -> list[bytes]:
-    """The bytes of each significance apart: frequent words have small numbers, so most are zero."""
+    """The bytes of each significance apart: most numbers are small, so most bytes are zero."""
     return [(numbers >> shift & 255).astype(np.uint8).tobytes() for shift in (0, 8, 16, 24)]
 
 
@@ -91,7 +92,9 @@ class _Block:
         dealt: list[list[tuple[str, int]]] = [[] for _ in range(buckets)]
         for word, own in zip(self.number, rank.tolist(), strict=True):
             dealt[zlib.crc32(word.encode()) % buckets].append((word, own))
-        words = [_pack([n for _, n in own], [word for word, _ in own]) for own in map(sorted, dealt)]
+        # each bucket's words by their numbers, of which only the steps are kept, as they are small
+        dealt = [sorted(own, key=itemgetter(1)) for own in dealt]
+        words = [_pack(_planes(np.diff([n for _, n in own], prepend=0)), [word for word, _ in own]) for own in dealt]
         values = [block, self.keys, _pack(self.sizes, _planes(rank[order])), words]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
@@ -122,12 +125,13 @@ def _encode_words(ranks):
         for batch in batches:
             blocks, ids = batch.column(0), []
             for packed in batch.column(1).to_pylist():
-                numbers, words = _unpack(packed)
+                steps, words = _unpack(packed)
                 for word in words:
                     if word not in known:
                         known[word] = np.array(encode(word), np.uint32)
                 own = [known[word] for word in words]
-                ids.append(_pack(numbers, [len(x) for x in own], np.concatenate(own) if own else np.zeros(0, np.uint32)))
+                lengths = np.array([len(x) for x in own], np.int64)
+                ids.append(_pack(steps, _planes(lengths), _planes(np.concatenate(own) if own else lengths)))
             yield pa.RecordBatch.from_arrays([blocks, pa.array(ids, pa.binary())], ["block", "ids"])
 
     return run
@@ -136,10 +140,10 @@ def _encode_words(ranks):
 def _reassemble(schema: pa.Schema):
     def run(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
         out = []
-        parts = [_unpack(x) for x in encoded.column("ids").to_pylist()]
-        numbers = np.concatenate([np.array(p[0], np.int64) for p in parts])
-        lengths = np.concatenate([np.array(p[1], np.int64) for p in parts])
-        flat = np.concatenate([p[2] for p in parts])
+        parts = [tuple(map(_from_planes, _unpack(x))) for x in encoded.column("ids").to_pylist()]
+        numbers = np.concatenate([np.cumsum(steps) for steps, _, _ in parts])
+        lengths = np.concatenate([sizes for _, sizes, _ in parts])
+        flat = np.concatenate([ids for _, _, ids in parts]).astype(np.uint32)
         starts = np.cumsum(lengths) - lengths
         by_number = np.empty(len(numbers), np.int64)
         by_number[numbers] = np.arange(len(numbers))
@@ -172,7 +176,7 @@ def encode(frame: DataFrame, ranks_path: str, text: str = "text", key: str = "do
         StructField("words", ArrayType(BinaryType())),
     ])
     rows = frame.select(frame[key].alias("key"), frame[text].alias("text"))
-    blocks = staged(rows.mapInArrow(_split(buckets, to_arrow_schema(layout)), layout), "word_blocks")
+    blocks = bucketed(rows.mapInArrow(_split(buckets, to_arrow_schema(layout)), layout), "word_blocks", "block")
     words = blocks.select("block", F.posexplode("words").alias("bucket", "words"))
     encoded = words.repartition("bucket").select("block", "words").mapInArrow(_encode_words(ranks), "block long, ids binary")
     result = StructType([StructField(key, kind), StructField("token_ids", BinaryType())])
