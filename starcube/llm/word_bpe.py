@@ -94,7 +94,7 @@ class _Block:
             dealt[zlib.crc32(word.encode()) % buckets].append((word, own))
         # each bucket's words by their numbers, of which only the steps are kept, as they are small
         dealt = [sorted(own, key=itemgetter(1)) for own in dealt]
-        words = [_pack(_planes(np.diff([n for _, n in own], prepend=0)), [word for word, _ in own]) for own in dealt]
+        words = [_pack(_planes(np.diff(np.array([n for _, n in own], np.int64), prepend=0)), [word for word, _ in own]) for own in dealt]
         values = [block, self.keys, _pack(self.sizes, _planes(rank[order])), words]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
