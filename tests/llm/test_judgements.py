@@ -25,6 +25,20 @@ def test_evidence_is_fused_and_wordless_texts_have_no_language(spark):
     assert E.identify(frame.limit(0), model, "text", F.lit(""), F.lit(""), F.lit("")).count() == 0
 
 
+def test_rare_languages_are_learned_and_random_letters_have_none(spark):
+    # made-up texts: 300 languages of one text each beside a common one, and letters in random order
+    choose = np.random.default_rng(5)
+    letters = lambda n: "".join(choose.choice(list("abcdefghijklmnopqrstuvwxyz "), n))
+    words = {f"l{i}": [letters(5).replace(" ", "e") for _ in range(12)] for i in range(300)}
+    sentence = lambda name: " ".join(choose.choice(words[name], 40))
+    labelled = [(f"{ENGLISH} {i}", "en") for i in range(30_000)] + [(sentence(name), name) for name in words]
+    model = E.learn(spark.createDataFrame(labelled, "text string, lang string"))
+    assert model.languages == sorted(["en", *words])
+    rows = [(name, sentence(name)) for name in words] + [("en", ENGLISH)] + [(None, letters(400)) for _ in range(20)]
+    found = E.identify(spark.createDataFrame(rows, "name string, text string"), model, "text", F.lit(""), F.lit(""), F.lit(""))
+    assert [r for r in found.collect() if r.language != r.name] == []
+
+
 def test_terms_are_learned_without_copied_words_and_found_in_disguise(spark):
     # "grumbler" is a made-up insult; "copied" comes in one toxic text only, which has many near copies
     choose = np.random.default_rng(2)
