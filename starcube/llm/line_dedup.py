@@ -8,7 +8,7 @@ change leaves the first or second half of a line as it is, only lines that share
 
 A key names its earliest line to all others, so a key that many lines share gives no pairs of them.
 
-* blank lines and lines under ``LEAST_WORDS`` words always stay
+* blank lines always stay; lines under ``NEAR_WORDS`` words go only if an earlier line is the same
 * null text: stays null; a document may end up with an empty text, but stays
 * null ids count as latest; rows of equal id and text are one document, and each keeps the same lines
 * empty table: no rows; all columns are kept, with ``text`` changed and ``n_removed`` added or replaced
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from starcube.llm.storage import small, staged, table
 
-LEAST_WORDS = 5
 #: Lines of at least so many words may differ by one.
 NEAR_WORDS = 10
 
@@ -63,7 +62,7 @@ def _lines(batches):
         for doc, copy, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             for n, line in enumerate((text or "").split("\n")):
                 words = line.split()
-                if len(words) >= LEAST_WORDS:
+                if words:
                     plain = " ".join(words)
                     places.append((doc, copy, n))
                     keys.append([_hash(plain), _hash(plain, 1), *_halves(words)])

@@ -59,10 +59,16 @@ def test_repeated_lines_go_but_the_first(spark):
     frame = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_removed int")
     found = {r.doc_id: (r.text, r.n_removed) for r in L.dedup_lines(frame).collect()}
     # the line of row 5 is two words from the first, but one word from that of row 4
-    assert found == {1: (rows[0][1], 0), 2: ("", 1), 3: ("new words in a line here", 1), 4: ("", 1), 5: (rows[4][1], 0), 6: (None, 0), None: ("", 1), 7: ("", 0)} or found[5] == ("", 1)
+    assert found == {1: (f"short\n{line}", 1), 2: ("", 1), 3: ("new words in a line here", 1), 4: ("", 1), 5: (rows[4][1], 0), 6: (None, 0), None: ("", 1), 7: ("", 0)} or found[5] == ("", 1)
     assert L.dedup_lines(frame.limit(0)).count() == 0
 
 
+def test_short_lines_go_if_repeated_and_blank_lines_stay(spark):
+    rows = [(1, "All rights reserved.\n\nYes"), (2, "new\n\n \nAll  rights reserved."), (3, "Yes\nAll rights waived.")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in L.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("new\n\n ", 1), 3: ("All rights waived.", 1)}
+
+
 def test_one_word_apart():
     assert L.one_word_apart(list("abc"), list("axc")) and L.one_word_apart(list("abc"), list("ac"))
     assert L.one_word_apart(list("ab"), list("abc")) and not L.one_word_apart(list("abc"), list("xbz"))
