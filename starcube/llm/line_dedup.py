@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starcube.llm.storage import small, staged, table
 
 #: Lines of at least so many words may differ by one.
-NEAR_WORDS = 10
+NEAR_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))  # odd, so it has an inverse

@@ -69,6 +69,14 @@ def test_short_lines_go_if_repeated_and_blank_lines_stay(spark):
     assert found == {1: (rows[0][1], 0), 2: ("new\n\n ", 1), 3: ("All rights waived.", 1)}
 
 
+def test_lines_of_five_words_may_differ_by_one(spark):
+    line = "one two three four five"
+    changed = [line.replace("one", "1"), line.replace("three", "3"), line.replace("five", "5"), f"zero {line}", f"{line} six", line.replace("three", "x y")]
+    rows = [(0, line), *enumerate(changed, 1), (9, "one two three four"), (10, "1 two three four 5 6 7")]
+    found = {r.doc_id: r.n_removed for r in L.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 0, 9: 0, 10: 0}
+
+
 def test_one_word_apart():
     assert L.one_word_apart(list("abc"), list("axc")) and L.one_word_apart(list("abc"), list("ac"))
     assert L.one_word_apart(list("ab"), list("abc")) and not L.one_word_apart(list("abc"), list("xbz"))
