@@ -43,10 +43,11 @@ def _documents(words: int, seed: int) -> list[tuple]:
     return [(i, " \n".join(t)) for i, t in zip(ids, texts, strict=True)]
 
 
-@pytest.mark.parametrize(("words", "hot", "shard"), [(500, 10_000, 1 << 20), (500, 3, 1 << 20), (500, 10_000, 100), (2, 10_000, 1 << 20)])
+@pytest.mark.parametrize(("words", "hot", "shard"), [(500, 3, 100), (500, 10_000, 1 << 20), (500, 3, 1 << 20), (500, 10_000, 100), (2, 10_000, 1 << 20)])
 def test_words_in_windows_of_earlier_documents_go(spark, monkeypatch, words, hot, shard):
     """Also with marks that count as hot, with tiny shards, and with texts of two words that repeat all the time."""
     monkeypatch.setattr(P, "SHARD_BYTES", shard)
+    monkeypatch.setattr(P, "SORTED_MARKS", shard)
     monkeypatch.setattr(P.repeated_windows, "__defaults__", (P.WINDOW_WORDS, hot))
     rows = _documents(words, words + hot)
     found = P.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
