@@ -23,6 +23,7 @@ from starcube.plans import reports as R
 from starcube.plans.cube import SalesCube
 from starcube.plans.model import TABLES
 from starcube.plans.questions import query
+from starcube.plans.stored import StoredCube, stored_warehouse
 from starcube.plans.warehouse import Warehouse
 from starcube.session import work_location
 from starcube.sources import integrity
@@ -30,6 +31,7 @@ from starcube.sources.reader import Sources, source_path
 from starcube.sources.schemas import SOURCE_TABLES
 from starcube.sources.staging import staged_frames
 from starcube.streaming import orders as S
+from starcube.streaming.nightly import Lookups, NightlyFacts
 
 WAREHOUSE_NAME = "sales_warehouse"
 
@@ -267,6 +269,15 @@ def stream_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.fact_orders_with_placeholders(current, M.placeholder_orders(spark))
 
 
+def nightly_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the nights that are due to the stored facts; returns the facts' totals after every night."""
+    sources = Sources(spark, source_dir)
+    facts = NightlyFacts(spark, _lasting_place(spark, source_dir, "nightly_facts"))
+    lookups = Lookups(sources["product"], sources["price_history"], sources["currency_rate"])
+    facts.apply(sources["order_header"], sources["order_detail"], lookups)
+    return facts.totals()
+
+
 # ---- cube questions --------------------------------------------------------------------------
 
 
@@ -415,6 +426,14 @@ def cube_query(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def cube_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored and calculated measures of all facts by status, down the sales territories, from the stored warehouse."""
+    location = _place(spark, source_dir, "warehouse")
+    cube = StoredCube(stored_warehouse(spark, L.build_tables(spark, source_dir, location)))
+    measures = ["real_orders", "order_share", "total_gap", "avg_gap", "sales_amount", "avg_rate"]
+    return query(cube, measures, ["status"], hierarchy="sales_territory")
+
+
 def published_business_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the warehouse without its faulty rows and answer the business questions from its tables."""
     location = _place(spark, source_dir, "published_answers")

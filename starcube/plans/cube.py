@@ -19,11 +19,13 @@ Scale notes, applied throughout:
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcube.functions import dates, labels
 from starcube.functions import formatting as FMT
 from starcube.operators import cube as C
 from starcube.operators.joins import bounded_broadcast
@@ -127,6 +129,27 @@ class SalesCube:
         """fact_orders with placeholders, carrying dim_order's status, channel and seller."""
         return FA.order_cells(self.wh["order_header"], self.wh.placeholders)
 
+    def fact_rows(self, fact: str, columns: Collection[str | None] = ()) -> DataFrame:
+        """A fact's rows with at least those of ``columns`` that it relates to, roles through the order included.
+
+        The order dimension's seller is empty for real orders, and its date is the fact's.
+        """
+        rows = getattr(self, fact)
+        if "order_seller_id" not in rows.columns:
+            rows = rows.withColumn("order_seller_id", F.lit(None).cast("bigint"))
+        return rows.withColumn("order_date_id", F.col("date_id"))
+
+    def chosen_price_gap(self, year: int, channel: str, products: DataFrame) -> DataFrame:
+        """price_gap rows of one year, channel and some products, chosen before lines meet orders and prices."""
+        s = self.wh.staged
+        days = [year * 10_000 + 101, year * 10_000 + 1231]
+        orders = s["order_header"].where(
+            (labels.channel_label("online") == channel) & dates.date_key("order_date").between(*days))
+        in_calendar = self.calendar.where(F.col("year") == year).select("date_id")
+        rows = FA.price_gap_rows(
+            s["order_detail"].join(products, "product_id", "left_semi"), orders, s["product"], s["price_history"], bounds=self.wh.source_rows)
+        return conform(rows, "fact_price_gap").join(in_calendar, "date_id", "left_semi")
+
     # ---- measure groups ---------------------------------------------------------------------
 
     @staticmethod
@@ -341,13 +364,11 @@ class SalesCube:
         ).withColumnRenamed("all_currency_id", "all_currency")
 
     def slice_dice(self, year: int = 2013, color: str = "Negro", channel: str = "Presencial") -> DataFrame:
-        fact = self.price_gap.where(F.col("channel") == channel)
-        black = bounded_broadcast(
+        chosen = bounded_broadcast(
             self.wh.table("dim_product").where(F.col("color") == color).select("product_id"),
             known_rows=self.wh.bound("dim_product"),
         )
-        days = self.calendar.where(F.col("year") == year).select("date_id")
-        sliced = fact.join(black, "product_id", "left_semi").join(days, "date_id", "left_semi")
+        sliced = self.chosen_price_gap(year, channel, chosen)
         per_seller = sliced.groupBy("seller_id").agg(F.sum("total_gap").alias("total_gap"), _count().alias("gap_lines"))
         cells = per_seller.join(self.seller_attributes("territory_name"), "seller_id", "left")
         agg = cells.groupBy("territory_name").agg(

@@ -8,7 +8,9 @@ check (:func:`starcube.operators.joins.bounded_broadcast`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions import dates, labels, money
@@ -101,10 +103,18 @@ def price_gap_rows(
     With ``order_attributes`` the order's ``status`` and ``channel`` captions are added.
     """
     assisted = order_lines(lines, orders, assisted_only=True, order_attributes=order_attributes)
-    priced = list_price_in_force(assisted, product, price_history, bounds)
     extra = [labels.status_label("status").alias("status"), labels.channel_label("online").alias("channel")]
+    return gaps_of_lines(assisted, product, price_history, bounds, extra if order_attributes else [])
+
+
+def gaps_of_lines(
+    assisted: DataFrame, product: DataFrame, price_history: DataFrame, bounds: dict[str, int] | None = None,
+    extra: Sequence[str | Column] = (),
+) -> DataFrame:
+    """Price gap rows of lines that have their order's columns already; ``extra`` columns come first."""
+    priced = list_price_in_force(assisted, product, price_history, bounds)
     return priced.where(F.col("list_price_used") > 0).select(
-        *(extra if order_attributes else []),
+        *extra,
         "product_id",
         "seller_id",
         "order_id",
@@ -130,8 +140,15 @@ def currency_sales_rows(
     """
     assisted = order_lines(lines, orders, assisted_only=True, order_attributes=order_attributes)
     extra = [labels.status_label("status").alias("status"), labels.channel_label("online").alias("channel")]
+    return sales_of_lines(assisted, currency_rate, bounds, extra if order_attributes else [])
+
+
+def sales_of_lines(
+    assisted: DataFrame, currency_rate: DataFrame, bounds: dict[str, int] | None = None, extra: Sequence[str | Column] = ()
+) -> DataFrame:
+    """Currency sales rows of lines that have their order's columns already; ``extra`` columns come first."""
     return order_rates(assisted, currency_rate, bounds).select(
-        *(extra if order_attributes else []),
+        *extra,
         "order_id",
         "currency_id",
         "seller_id",
@@ -166,9 +183,10 @@ def currency_amount_undiscounted(lines: DataFrame, orders: DataFrame, currency_r
     )
 
 
-def fact_orders_rows(orders: DataFrame) -> DataFrame:
-    """Every current order with its seller (-1 when none), date key and rounded total."""
+def fact_orders_rows(orders: DataFrame, extra: Sequence[str | Column] = ()) -> DataFrame:
+    """Every current order with its seller (-1 when none), date key and rounded total; ``extra`` columns come first."""
     return orders.select(
+        *extra,
         "order_id",
         F.coalesce(F.col("seller_id"), F.lit(-1).cast("bigint")).alias("seller_id"),
         dates.date_key("order_date").alias("date_id"),

@@ -31,6 +31,7 @@ from starcube.operators import checks as K
 from starcube.operators.joins import bounded_broadcast
 from starcube.plans import quality as Q
 from starcube.plans.model import TABLE_ORDER, TABLES
+from starcube.plans.stored import stored_warehouse
 from starcube.plans.warehouse import Warehouse
 from starcube.sources.reader import source_path
 from starcube.sources.schemas import SOURCE_TABLES
@@ -221,17 +222,9 @@ def build_tables(
     return {t: done[t] for t in TABLE_ORDER if t in done}
 
 
-def _tables_at(spark: SparkSession, paths: Mapping[str, str]) -> Warehouse:
-    """A warehouse view whose tables are the written directories (members already included)."""
-    wh = Warehouse(spark, {}, with_members=False)
-    for t, p in paths.items():
-        wh._tables[t] = spark.read.schema(TABLES[t].schema).parquet(p)
-    return wh
-
-
 def check_written(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """rows_built and violations per table for written tables."""
-    wh = _tables_at(spark, paths)
+    wh = stored_warehouse(spark, paths)
     checks = {
         "primary_key": Q.check_primary_key(wh),
         "foreign_key": Q.check_foreign_key(wh),

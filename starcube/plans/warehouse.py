@@ -39,6 +39,7 @@ class Warehouse:
         calendar_start: dt.date = dates.CALENDAR_START,
         calendar_end: dt.date = dates.CALENDAR_END,
         placeholder_years: tuple[int, ...] = M.PLACEHOLDER_YEARS,
+        tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.staged = dict(staged)
@@ -47,7 +48,7 @@ class Warehouse:
         self.calendar_end = calendar_end
         self.placeholder_years = placeholder_years
         self._rows: dict[str, DataFrame] = {}
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})  # those that are stored already
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, **kwargs) -> Warehouse:

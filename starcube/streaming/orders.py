@@ -107,7 +107,7 @@ def dim_order_with_placeholders(orders: DataFrame, placeholders: DataFrame) -> D
 # ---- batch-incremental -----------------------------------------------------------------------
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -134,7 +134,7 @@ def merge_order_batches(
     merge writes a new folder and then appends one log row; a merge cut off before that is redone.
     """
     log_path = _join(location, "_merges")
-    log = _read(spark, log_path)
+    log = read_if_there(spark, log_path)
     applied: dict = {}
     folder = None
     if log is not None:
