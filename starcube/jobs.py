@@ -20,10 +20,13 @@ from starcube.plans import lifecycle as L
 from starcube.plans import members as M
 from starcube.plans import quality as Q
 from starcube.plans import reports as R
+from starcube.plans.changes import load_changes
+from starcube.plans.changes import quarantine_causes as causes_of_quarantine
 from starcube.plans.cube import SalesCube
-from starcube.plans.model import TABLES
+from starcube.plans.model import FACTS, TABLES
 from starcube.plans.questions import query
 from starcube.plans.stored import StoredCube, stored_warehouse
+from starcube.plans.summaries import Summaries
 from starcube.plans.warehouse import Warehouse
 from starcube.session import work_location
 from starcube.sources import integrity
@@ -278,6 +281,40 @@ def nightly_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.totals()
 
 
+def cube_incremental_refresh(spark: SparkSession, source_dir: str, first_load: str = "2014-07-01") -> DataFrame:
+    """Refresh the cube's summaries after two loads and answer yearly totals from them.
+
+    The first load sees the order rows modified before a date. ``changed`` tells which facts and years the second one changed.
+    """
+    place = f"{_place(spark, source_dir, 'summaries')}/{uuid.uuid4().hex}"
+    sources = Sources(spark, source_dir)
+    orders, lines = sources["order_header"], sources["order_detail"]
+    facts, summaries = NightlyFacts(spark, f"{place}/facts"), Summaries(spark, f"{place}/cube")
+    lookups = Lookups(sources["product"], sources["price_history"], sources["currency_rate"])
+    early = F.col("modified_ts") < F.lit(first_load).cast("timestamp_ntz")
+    placeholders = M.placeholder_fact_rows(M.placeholder_orders(spark))
+    for seen in ((orders.where(early), lines.where(early)), (orders, lines)):
+        facts.apply(*seen, lookups)
+        current = {name: facts.fact(name) for name in FACTS}
+        summaries.refresh(current | {"fact_orders": current["fact_orders"].unionByName(placeholders)})
+    totals = summaries.answer(["year"]).select("fact_name", "year", "rows", "amount")
+    return totals.join(F.broadcast(summaries.changes()), ["fact_name", "year"])
+
+
+def reload_changes(spark: SparkSession, source_dir: str, first_load: str = "2014-07-01") -> DataFrame:
+    """What loading all rows changes in each table of a warehouse that was loaded with those modified before a date."""
+    sources = Sources(spark, source_dir)
+    early = {name: sources[name].where(F.col("modified_ts") < F.lit(first_load).cast("timestamp_ntz")) for name in SOURCE_TABLES}
+    place = f"{_place(spark, source_dir, 'reload_changes')}/{uuid.uuid4().hex}"
+    return load_changes(Warehouse(spark, staged_frames(early)), Warehouse(spark, staged_frames(sources)), place)
+
+
+def quarantine_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The defects for which fact rows are withheld from the published warehouse, over the stored tables."""
+    paths = L.build_tables(spark, source_dir, _place(spark, source_dir, "warehouse"))
+    return causes_of_quarantine(stored_warehouse(spark, paths).tables())
+
+
 # ---- cube questions --------------------------------------------------------------------------
 
 
@@ -441,6 +478,10 @@ def published_business_answers(spark: SparkSession, source_dir: str) -> DataFram
     return R.business_answers({name: L.read_table(spark, location, name) for name in TABLES})
 
 
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.order_status_history(Sources(spark, source_dir)["order_header"])
+
+
 # ---- reports ---------------------------------------------------------------------------------
 
 

@@ -32,6 +32,7 @@ from starcube.operators.joins import bounded_broadcast
 from starcube.plans import quality as Q
 from starcube.plans.model import TABLE_ORDER, TABLES
 from starcube.plans.stored import stored_warehouse
+from starcube.plans.summaries import leaf_summaries
 from starcube.plans.warehouse import Warehouse
 from starcube.sources.reader import source_path
 from starcube.sources.schemas import SOURCE_TABLES
@@ -340,22 +341,6 @@ def reload_with_quarantine(spark: SparkSession, source_dir: str, location: str)
 # ---- cube summaries --------------------------------------------------------------------------
 
 
-def cube_summaries(wh: Warehouse) -> DataFrame:
-    """Leaf summaries of the three facts at day and seller grain."""
-    def leaf(fact: DataFrame, name: str, quantity: str | None, amount: str) -> DataFrame:
-        q = F.sum(quantity).cast("bigint") if quantity else F.lit(None).cast("bigint")
-        return fact.groupBy("date_id", "seller_id").agg(
-            F.count(F.lit(1)).alias("rows"), q.alias("quantity"),
-            F.sum(amount).cast("decimal(38,6)").alias("amount"),
-        ).select(F.lit(name).alias("fact_name"), "date_id", "seller_id", "rows", "quantity", "amount")
-
-    return (
-        leaf(wh.table("fact_price_gap"), "price_gap", "quantity", "total_gap")
-        .unionByName(leaf(wh.table("fact_currency_sales"), "currency_sales", "quantity", "amount"))
-        .unionByName(leaf(wh.table("fact_orders"), "orders", None, "order_total"))
-    )
-
-
 def cube_refresh(wh: Warehouse, location: str) -> DataFrame:
     """Rebuild the stored leaf summaries in full, partitioned by year of date_id, and publish them.
 
@@ -363,7 +348,7 @@ def cube_refresh(wh: Warehouse, location: str) -> DataFrame:
     previous summaries are replaced as a whole. Returns the summaries as stored.
     """
     path = _join(location, "summaries", uuid.uuid4().hex)
-    summaries = cube_summaries(wh).withColumn("year", (F.col("date_id") / 10000).cast("int"))
+    summaries = leaf_summaries(wh.tables()).withColumn("year", (F.col("date_id") / 10000).cast("int"))
     summaries.write.partitionBy("year").parquet(path)
     spark = wh.spark
     spark.createDataFrame([(time.time_ns(), path)], "published_ns long, path string").coalesce(1).write.mode(

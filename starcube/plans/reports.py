@@ -16,6 +16,7 @@ from starcube.operators.cube import ratio, share_of_total
 from starcube.plans import facts as FA
 from starcube.plans.cube import SalesCube
 from starcube.plans.warehouse import Warehouse
+from starcube.streaming.nightly import order_versions
 
 LATE_DAYS = 60
 EFFECT_DAYS = 90
@@ -258,3 +259,28 @@ def cube_member_catalog(cube: SalesCube, caption_dictionary: DataFrame) -> DataF
     missing = F.when(F.col("entity") == "product", captions.UNKNOWN_PRODUCT).when(F.col("entity") == "state", None).otherwise(F.col("member_key"))
     caption = F.when(F.col("member_key").isNotNull(), F.coalesce("caption", missing))
     return found.select("table_name", "attribute", "member_key", caption.alias("caption"))
+
+
+def order_status_history(order_header: DataFrame) -> DataFrame:
+    """How orders and their value were spread over the statuses at each month end, as known then.
+
+    Each state that an order was ever in counts from the month it became known in until the month it was replaced in,
+    so the rows are read once, however many months there are.
+    """
+    versions = order_versions(order_header.withColumn("night", F.to_date("modified_ts")).dropDuplicates(["order_id", "revision", "modified_ts"]))
+    state = versions.select("valid_from", "valid_until", labels.status_label("status").alias("status"), money.fit_decimal("total_due", 10, 2).alias("value"))
+    changes = []
+    for day, sign in (("valid_from", 1), ("valid_until", -1)):
+        per_month = state.where(F.col(day).isNotNull()).groupBy(F.last_day(day).alias("month_end"), "status")
+        changes.append(per_month.agg(
+            (_rows() * sign).alias("orders"), (F.count("value") * sign).alias("valued"), (F.sum("value") * sign).cast("decimal(20,2)").alias("value")))
+    months = order_header.select(F.last_day("modified_ts").alias("month_end")).distinct()
+    changed = changes[0].unionByName(changes[1]).groupBy("month_end", "status").agg(*(F.sum(c).alias(c) for c in ("orders", "valued", "value")))
+    # a row for each month and status
+    cells = months.crossJoin(changed.select("status").distinct()).join(changed, ["month_end", "status"], "left")
+    so_far = Window.partitionBy("status").orderBy("month_end")
+    known = cells.select("month_end", "status", *(F.sum(c).over(so_far).alias(c) for c in ("orders", "valued", "value"))).where("orders > 0")
+    return known.select(
+        "month_end", "status", "orders", F.when(F.col("valued") > 0, F.col("value")).cast("decimal(20,2)").alias("order_value"),
+        share_of_total("orders", ["month_end"]).alias("order_share"),
+    )

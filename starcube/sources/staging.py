@@ -11,6 +11,8 @@ partitioned on ``order_id`` and does not shuffle again. Every other extract is s
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def distinct_lines(order_detail: DataFrame) -> DataFrame:
     return order_detail.repartition("order_id").dropDuplicates(["order_id", "line_id"])
 
 
-def staged_frames(sources: Sources) -> dict[str, DataFrame]:
+def staged_frames(sources: Sources | Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """All twelve staged tables: the two order extracts staged, the other ten unchanged."""
     frames = {t: sources[t] for t in SOURCE_TABLES}
     frames["order_header"] = current_orders(frames["order_header"])

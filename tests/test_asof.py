@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+from pyspark.sql import functions as F
+
+from starcube.operators import joins
 from starcube.plans.facts import list_price_in_force
 from tests.builders import dec, table, ts
 
@@ -39,4 +43,23 @@ def test_asof_matches_brute_force(spark):
             chosen = max(non_null) if non_null else None
         expected[i] = (chosen, True) if chosen is not None else (products[p], False)
     assert got == expected
-    assert dt.date(2012, 1, 1)
+
+
+def test_sorted_pass_equals_brute_force(spark, monkeypatch):
+    """With nothing broadcast, and a third of all lines on one product with a long history."""
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", -1)
+    choose = random.Random(1)
+    day = lambda: dt.date(2011, 1, 1) + dt.timedelta(choose.randrange(1500))
+    history = {(choose.choice([1, 1, 1, 2, 3]), day()): dec(choose.randint(1, 99)) for _ in range(300)}
+    rows = [(i, choose.choice([1, 2, 3, 4, None]) if i % 3 else 1, day() if i % 50 else None) for i in range(2000)]
+    rows += [(2000 + i, 1, dt.date(2020, 1, 1) + dt.timedelta(i * 40)) for i in range(50)]
+    lines = spark.createDataFrame(rows, "line_id long, product_id long, sold date")
+    prices = spark.createDataFrame([(p, d, v) for (p, d), v in history.items()], "product_id long, since date, price decimal(19,4)")
+    intervals = joins.validity_intervals(prices, "product_id", "since", "price")
+    found = joins.asof_join(lines, intervals, "product_id", F.col("sold"), "since", ["price"], "found")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = []
+    for i, product, sold in rows:
+        since = max((d for p, d in history if p == product and sold and d <= sold), default=None)
+        expected.append((i, product, sold, history.get((product, since)), since is not None))
+    assert sorted(map(tuple, found.collect())) == expected
