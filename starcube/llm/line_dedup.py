@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starcube.llm.storage import small, staged, table
+from starcube.llm.storage import apart, small, staged, table, together
 
 #: Lines of at least so many words may differ by one.
 NEAR_WORDS = 5
@@ -136,23 +137,22 @@ def _near_lines(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("line", "text", "other").mapInArrow(_verified, "line long").distinct()
 
 
-def _keep(schema: pa.Schema, text: str):
+def _keep(schema: pa.Schema):
     def run(batches):
         for batch in batches:
-            texts, removed = batch.column(text).to_pylist(), batch.column("_removed").to_pylist()
+            texts, removed = batch.column("text").to_pylist(), batch.column("removed").to_pylist()
             for i, places in enumerate(removed):
                 if places:
                     gone = set(places)
                     texts[i] = "\n".join(line for n, line in enumerate(texts[i].split("\n")) if n not in gone)
-            columns = {name: batch.column(name) for name in schema.names if name in batch.schema.names}
-            columns |= {text: pa.array(texts, schema.field(text).type), "n_removed": pa.array([len(r or ()) for r in removed], pa.int32())}
-            yield pa.RecordBatch.from_arrays([columns[name] for name in schema.names], schema=schema)
+            counts = pa.array([len(places or ()) for places in removed], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, schema.field("text").type), counts], schema=schema)
 
     return run
 
 
-def dedup_lines(frame: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows without the lines that repeat an earlier one, and ``n_removed``, the number of those."""
+def _without_repeated_lines(frame: DataFrame, text: str, key: str) -> DataFrame:
+    """``row``, the other columns, ``text`` without the lines that repeat an earlier one, and ``n_removed``."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     doc = F.coalesce(frame[key].cast("long"), F.lit((1 << 63) - 1))
@@ -167,16 +167,23 @@ def dedup_lines(frame: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     gone = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("near or first != last")
     gone = staged(gone.select("line", "line2", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated_lines")
     removed = lines.select("doc", "copy", "n", "line", "line2").join(small(gone), ["line", "line2"]).where(F.col("near") | (place != F.col("first")))
-    of_doc = staged(removed.groupBy("doc", "copy").agg(F.collect_set("n").alias("_removed")), "removed_lines")
-    schema = frame.drop("n_removed").withColumn("n_removed", F.lit(0)).schema
-    known = frame.withColumns({"_doc": doc, "_copy": F.xxhash64(frame[text])})
-    of_doc = small(of_doc.select(F.col("doc").alias("_doc"), F.col("copy").alias("_copy"), "_removed"))
-    return known.join(of_doc, ["_doc", "_copy"], "left").mapInArrow(_keep(to_arrow_schema(schema), text), schema)
+    of_doc = staged(removed.groupBy("doc", "copy").agg(F.collect_set("n").alias("removed")), "removed_lines")
+    known = apart(frame, text).withColumns({"doc": F.coalesce(F.col("row")[key].cast("long"), F.lit((1 << 63) - 1)), "copy": F.xxhash64("text")})
+    schema = StructType([*known.select("row", "text").schema, StructField("n_removed", IntegerType())])
+    joined = known.join(small(of_doc), ["doc", "copy"], "left").select("row", "text", "removed")
+    return joined.mapInArrow(_keep(to_arrow_schema(schema)), schema)
+
+
+def dedup_lines(frame: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows without the lines that repeat an earlier one, and ``n_removed``, the number of those."""
+    rows = _without_repeated_lines(frame, text, key)
+    own = [F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in frame.columns if c != "n_removed"]
+    return rows.select(*own, "n_removed")
 
 
 def documents_with_new_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines, with their own columns."""
-    return dedup_lines(documents).select(*documents.columns)
+    return together(_without_repeated_lines(documents, "text", "doc_id"), documents.columns)
 
 
 def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ to many reference fingerprints, the pivots, are computed once. By the triangle i
 distances to any pivot differ by more than the bound can't be linked; the others are verified bit by bit.
 
 Pairs are looked at only where they can link. The 64 bits are cut into two more parts than bits may
-differ; linked fingerprints agree in at least two whole parts, so the join is on every two parts. A group
-in which very many different fingerprints agree isn't compared pair by pair: its members meet at the
-points half-way between linked fingerprints instead, whose number grows with the members, not the pairs.
+differ; linked fingerprints agree in at least two whole parts, so they meet in the group of some two parts.
+Where very many different fingerprints agree, theirs are cut into more and shorter parts, of which linked ones agree in
+all but as many as bits may differ. At last a group leaves so few bits open that it can't be large.
 
 * null, empty or wordless text: fingerprint zero, linked like any other
 * fewer words than a shingle: the whole sequence is the one shingle
@@ -32,8 +32,10 @@ from starcube.llm.storage import small, staged, table
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 PIVOTS = 16
-#: A group with more different fingerprints than this is joined through half-way points.
-DENSE_GROUP = 20_000
+#: Numbers of parts that the bits are cut into, beyond the bits that may differ: first, and for dense groups.
+PARTS = (2, 5, 13)
+#: A group with more different fingerprints than this is dense.
+DENSE_GROUP = 4_096
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -67,10 +69,11 @@ def fingerprints(frame: DataFrame, text: str = "text", key: str = "doc_id", word
     return frame.select(frame[key].alias("key"), frame[text].alias("text")).mapInArrow(run, schema)
 
 
-def _parts(max_bits: int) -> list[int]:
-    """A mask for each part of the 64 bits."""
-    cuts = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
-    return [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:], strict=False)]
+def masks(max_bits: int, more: int) -> list[int]:
+    """The bits of every ``more`` of ``max_bits + more`` parts; fingerprints that are linked agree in those of some mask."""
+    cuts = [64 * i // (max_bits + more) for i in range(max_bits + more + 1)]
+    parts = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return [sum(chosen) for chosen in combinations(parts, more)]
 
 
 def _signed(number: int) -> int:
@@ -116,7 +119,7 @@ def linked(groups: np.ndarray, bits: np.ndarray, max_bits: int, pivots: int = PI
         step += 1
         left = left[: np.searchsorted(left, len(bits) - step)]
         left = left[groups[left] == groups[left + step]]
-        pairs = left
+        pairs = left[forest.of[left] != forest.of[left + step]]
         for row in distances:
             pairs = pairs[np.abs(row[pairs] - row[pairs + step]) <= max_bits]
         pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + step]) <= max_bits]
@@ -124,95 +127,68 @@ def linked(groups: np.ndarray, bits: np.ndarray, max_bits: int, pivots: int = PI
     return np.array(forest.links, np.int64).reshape(-1, 2)
 
 
-def _half_way(bits: np.ndarray, fixed: int, max_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Points near each fingerprint that differ outside the ``fixed`` bits: point, fingerprint, and whether it is near.
+def _compare(fixed: list[int], max_bits: int, dense: int | None):
+    """Links within the groups of sorted rows; the members of dense groups come back alone."""
+    keep = np.array(fixed, np.uint64)
 
-    Linked fingerprints have a point between them that is near to one and within reach of the other.
-    """
-    free, near = [1 << i for i in range(64) if not fixed >> i & 1], max_bits // 2
-    flips = [(sum(x), n <= near) for n in range(max_bits - near + 1) for x in combinations(free, n)]
-    masks, close = np.array([x for x, _ in flips], np.uint64), np.array([x for _, x in flips])
-    return (bits[:, None] ^ masks).ravel(), np.repeat(bits, len(masks)), np.tile(close, len(bits))
-
-
-def _compare(max_bits: int, dense: int):
-    pairs = list(combinations(_parts(max_bits), 2))
-
-    def rows(a, b, near):
-        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(near, pa.bool_())], ["a", "b", "near"])
+    def rows(a, b):
+        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)) if b is not None else pa.nulls(len(a), pa.int64())], ["a", "b"])
 
     def run(batches):
-        held_part, held = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        held = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         streaming = None  # the dense group that is under way
 
-        def dense_rows(part, bits):
-            fixed = pairs[part][0] | pairs[part][1]
-            for start in range(0, len(bits), 1000):
-                yield rows(*_half_way(bits[start : start + 1000], fixed, max_bits))
-
-        def group_of(part, bits):
-            masks = np.array([a | b for a, b in pairs], np.uint64)[part]
-            return np.stack([part.astype(np.uint64), bits & masks])
-
         def ready(part, bits):
-            group = group_of(part, bits)
+            group = np.stack([part.astype(np.uint64), bits & keep[part]])
             new = np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0)])
             number = np.cumsum(new)
-            sizes = np.bincount(number)[number]
-            small = sizes <= dense
-            own = bits[small]
-            found = linked(number[small], own, max_bits)
-            yield rows(own[found[:, 0]], own[found[:, 1]], [None] * len(found))
-            for start in np.flatnonzero(new & ~small):
-                yield from dense_rows(part[start], bits[start : start + sizes[start]])
+            sparse = np.bincount(number)[number] <= (dense or len(bits))
+            own = bits[sparse]
+            found = linked(number[sparse], own, max_bits)
+            yield rows(own[found[:, 0]], own[found[:, 1]])
+            yield rows(bits[~sparse], None)
 
         for batch in batches:
-            part = np.concatenate([held_part, batch.column(0).to_numpy(zero_copy_only=False)])
-            bits = np.concatenate([held, batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)])
+            part = np.concatenate([held[0], batch.column(0).to_numpy(zero_copy_only=False)])
+            bits = np.concatenate([held[1], batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)])
             if not len(bits):
                 continue
-            group = group_of(part, bits)
+            last = (part == part[-1]) & (bits & keep[part] == bits[-1] & keep[part[-1]])  # may go on in the next batch
             if streaming is not None:
-                same = (group == streaming[:, None]).all(axis=0)
-                if same.any():
-                    yield from dense_rows(int(streaming[0]), bits[same])
-                    part, bits, group = part[~same], bits[~same], group[:, ~same]
+                same = (part == streaming[0]) & (bits & keep[part] == streaming[1])
+                yield rows(bits[same], None)
+                part, bits, last = part[~same], bits[~same], last[~same]
                 if not len(bits):
-                    held_part, held = part, bits
+                    held = part, bits
                     continue
                 streaming = None
-            last = (group == group[:, -1:]).all(axis=0)  # may go on in the next batch
-            if (~last).any():
+            if not last.all():
                 yield from ready(part[~last], bits[~last])
-            held_part, held = part[last], bits[last]
-            if len(held) > dense:
-                streaming = group[:, -1]
-                yield from dense_rows(int(streaming[0]), held)
-                held_part, held = held_part[:0], held[:0]
-        if len(held):
-            yield from ready(held_part, held)
+            held = part[last], bits[last]
+            if dense and len(held[1]) > dense:
+                streaming = held[0][0], held[1][0] & keep[held[0][0]]
+                yield rows(held[1], None)
+                held = held[0][:0], held[1][:0]
+        if len(held[1]):
+            yield from ready(*held)
 
     return run
 
 
 def links(distinct: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE_GROUP) -> DataFrame:
     """Edges ``a``, ``b`` that connect all of the distinct ``bits`` whose chains of links connect them."""
-    keys = [
-        F.struct(F.lit(i).alias("part"), F.col("bits").bitwiseAND(F.lit(_signed(a | b))).alias("value"))
-        for i, (a, b) in enumerate(combinations(_parts(max_bits), 2))
-    ]
-    dealt = (
-        distinct.select("bits", F.explode(F.array(*keys)).alias("key"))
-        .select("key.part", "key.value", "bits")
-        .repartition("part", "value")
-        .sortWithinPartitions("part", "value")
-        .select(F.col("part").cast("long"), "bits")
-    )
-    found = staged(dealt.mapInArrow(_compare(max_bits, dense), "a long, b long, near boolean"), "links")
-    points = found.where("near is not null")
-    hubs = points.groupBy("a").agg(F.min(F.when(F.col("near"), F.col("b"))).alias("hub"), F.min("b").alias("low"), F.max("b").alias("high"))
-    through = points.join(hubs.where("hub is not null and low != high").select("a", "hub"), "a").select(F.col("hub").alias("a"), "b")
-    return found.where("near is null").select("a", "b").unionByName(through.where("a != b").distinct())
+    edges, rows = None, distinct.select("bits")
+    for more in PARTS:
+        fixed, last = masks(max_bits, more), more == PARTS[-1]
+        dealt = rows.select("bits", F.posexplode(F.array(*(F.lit(_signed(m)) for m in fixed))).alias("part", "mask"))
+        dealt = dealt.select(F.col("part").cast("long"), F.col("bits").bitwiseAND(F.col("mask")).alias("value"), "bits")
+        dealt = dealt.repartition("part", "value").sortWithinPartitions("part", "value").select("part", "bits")
+        found = staged(dealt.mapInArrow(_compare(fixed, max_bits, None if last else dense), "a long, b long"), "links")
+        own = found.where("b is not null")
+        edges = own if edges is None else edges.unionByName(own)
+        if last or found.where("b is null").isEmpty():
+            return edges
+        rows = staged(found.where("b is null").select(F.col("a").alias("bits")).distinct(), "dense_fingerprints")
 
 
 def near_duplicates(

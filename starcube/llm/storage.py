@@ -12,6 +12,8 @@ from starcube.session import work_location
 
 #: Bytes of rows that Python workers get at a time. Texts are long, so a count of rows doesn't bound them.
 BATCH_BYTES = 8 << 20
+#: Bytes of compressed files up to which a table is broadcast.
+SMALL_BYTES = 32 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -60,6 +62,7 @@ def bucketed(frame: DataFrame, name: str, key: str) -> DataFrame:
     return rows
 
 
-def small(frame: DataFrame, rows: int = 500_000) -> DataFrame:
-    """Marks a staged table of short rows for broadcast if it has at most so many; Spark shuffles larger ones."""
-    return F.broadcast(frame) if frame.count() <= rows else frame
+def small(frame: DataFrame, size: int = SMALL_BYTES) -> DataFrame:
+    """Marks a table that ``staged`` returned for broadcast if its files are small; Spark shuffles larger ones."""
+    files = frame.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return F.broadcast(frame) if (files.agg(F.sum("file_size")).first()[0] or 0) <= size else frame

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -34,13 +35,35 @@ def test_links_connect_what_all_pairs_connect(spark):
             bits.add(centre)
     expected = _groups(sorted(bits), 3)
     frame = spark.createDataFrame([(int(np.uint64(b).view(np.int64)),) for b in bits], "bits long")
-    for dense in (10_000, 4):  # by pairs, and through half-way points
+    for dense in (10_000, 4):  # at once, and by way of dense groups
         found: dict[int, set[int]] = {}
         for r in components(S.links(frame, 3, dense)).collect():
             found.setdefault(r.root, set()).add(r.node % (1 << 64))
         assert {frozenset(g) for g in found.values()} == expected
 
 
+def test_many_near_fingerprints_are_one_group_each(spark):
+    """Made-up fingerprints within a few bits of two centres, more than a group may have, and one by itself."""
+    choose = random.Random(4)
+    centres = [choose.getrandbits(64) for _ in range(2)]
+    bits = {c ^ sum(1 << b for b in flips) for c in centres for flips in combinations(range(0, 64, 2), 3)}
+    frame = spark.createDataFrame([(int(np.uint64(b).view(np.int64)),) for b in [*bits, centres[0] ^ (1 << 30) - 1]], "bits long")
+    edges = S.links(frame, 3, 500)
+    assert edges.count() < 80 * len(bits)
+    roots = {r.node % (1 << 64): r.root for r in components(edges).collect()}
+    assert set(roots) == bits and len(set(roots.values())) == 2
+
+
+def test_documents_keep_their_own_columns(odd):
+    """Also those whose names the line stage uses itself."""
+    own = {name: odd["key"] for name in ("n_removed", "_doc", "_removed", "doc", "copy", "row", "removed")}
+    rows = odd.unionByName(odd).withColumns(own)
+    kept = L.documents_with_new_lines(rows)
+    assert kept.columns == rows.columns and kept.count() == rows.count()
+    assert kept.select(*own).distinct().collect() == [("x",) * len(own)]
+    assert sorted(r.text for r in kept.where("doc_id = 1").collect()) == sorted(r.text for r in rows.where("doc_id = 1").collect())
+
+
 def test_near_duplicates_of_odd_rows(odd):
     rows = {(r.key, r.bits): r.component for r in S.near_duplicates(odd).collect()}
     assert S.near_duplicates(odd).count() == odd.count()
@@ -56,10 +79,12 @@ def test_repeated_lines_go_but_the_first(spark):
         (1, f"short\n{line}\nshort"), (2, line.replace("four", "for")), (3, f"{line} twelve\nnew words in a line here"),
         (4, line.replace("one ", "")), (5, line.replace("one", "1").replace("two", "2")), (6, None), (None, line), (7, ""),
     ]
-    frame = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_removed int")
+    frame = spark.createDataFrame([(*r, 9) for r in rows], "doc_id long, text string, n_removed int")
     found = {r.doc_id: (r.text, r.n_removed) for r in L.dedup_lines(frame).collect()}
-    # the line of row 5 is two words from the first, but one word from that of row 4
-    assert found == {1: (f"short\n{line}", 1), 2: ("", 1), 3: ("new words in a line here", 1), 4: ("", 1), 5: (rows[4][1], 0), 6: (None, 0), None: ("", 1), 7: ("", 0)} or found[5] == ("", 1)
+    # the line of row 5 is two words from the first, and from that of row 4
+    assert found == {
+        1: (f"short\n{line}", 1), 2: ("", 1), 3: ("new words in a line here", 1), 4: ("", 1), 5: (rows[4][1], 0), 6: (None, 0), None: ("", 1), 7: ("", 0)
+    }
     assert L.dedup_lines(frame.limit(0)).count() == 0
 
 
