@@ -263,10 +263,10 @@ def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the orders stream over the header extract until caught up; returns the maintained fact.
 
-    The extract may be one file or a folder of files, which may gain files between two runs.
+    The extract may be one file or a folder of files, which may gain files or be rewritten between two runs.
     """
     place = _lasting_place(spark, source_dir, "stream_fact_orders")
-    header = f"{source_path(source_dir, 'order_header')}*"
+    header = S.land_files(spark, source_path(source_dir, "order_header"), f"{place}/landing")
     S.start_fact_orders_stream(spark, header, f"{place}/output", f"{place}/checkpoint").awaitTermination()
     current = S.streamed_current_orders(spark, f"{place}/output")
     return S.fact_orders_with_placeholders(current, M.placeholder_orders(spark))

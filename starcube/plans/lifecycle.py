@@ -2,17 +2,18 @@
 
 Storage layout under a warehouse location (any Hadoop-compatible path the cluster shares):
 
-* ``runs/<fingerprint>/<table>/<attempt>/``: one Parquet directory per table write. A table's
-  write is recorded in ``runs/<fingerprint>/_finished`` only after Spark has committed it, so a
+* ``runs/<fingerprint>/<run>/<table>/<attempt>/``: one Parquet directory per table write. A table's
+  write is recorded in ``runs/<fingerprint>/<run>/_finished`` only after Spark has committed it, so a
   write cut off midway is never listed and never read; a restart writes that table again under a
-  fresh attempt.
+  fresh attempt. ``runs/<fingerprint>/_ended`` lists the runs whose outcome is known; the next reload
+  builds everything anew.
 * ``_published``: an append-only Parquet log; each row maps all twelve table names to the table
   directories of one complete warehouse. Readers take the latest row. Publishing is the append of
   that one row, so readers see the previous warehouse or the complete new one, never a mix.
 
-``<fingerprint>`` identifies the sources (their files, sizes and modification times) and the
-library version, so finished tables are reused only when their sources are unchanged. Nothing here
-deletes files: superseded directories stay until an operator removes them.
+``<fingerprint>`` identifies the sources (their files, sizes and modification times), so finished
+tables are reused only to go on with a stopped run over unchanged sources. Nothing here deletes files:
+superseded directories stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -34,10 +35,9 @@ from starcube.plans.model import TABLE_ORDER, TABLES
 from starcube.plans.stored import stored_warehouse
 from starcube.plans.summaries import leaf_summaries
 from starcube.plans.warehouse import Warehouse
-from starcube.sources.reader import source_path
+from starcube.sources.reader import source_files, source_path
 from starcube.sources.schemas import SOURCE_TABLES
-
-LIBRARY_VERSION = "1"
+from starcube.sources.staging import NEEDED_COLUMNS, read_buckets, write_buckets
 
 RESULT_SCHEMA = "table_name string, rows_built bigint, violations bigint"
 
@@ -64,17 +64,9 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Identify the sources by their files' paths, sizes and modification times (file metadata only)."""
-    frames = [
-        spark.read.parquet(source_path(source_dir, t)).select(
-            F.lit(t).alias("t"), "_metadata.file_path", "_metadata.file_size",
-            F.col("_metadata.file_modification_time").cast("string").alias("mtime"),
-        ).distinct()
-        for t in SOURCE_TABLES
-    ]
-    listing = sorted(tuple(r) for r in K.union_all(frames).collect())
-    digest = hashlib.sha256(repr((LIBRARY_VERSION, listing)).encode()).hexdigest()
-    return digest[:20]
+    """Identify the sources by their files' paths, sizes and modification times."""
+    files = source_files(spark, *(source_path(source_dir, t) for t in SOURCE_TABLES))
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:20]
 
 
 # ---- publishing ------------------------------------------------------------------------------
@@ -171,6 +163,18 @@ class ReloadOutcome:
     table_paths: dict[str, str]
 
 
+def _run_dir(spark: SparkSession, source_dir: str, location: str) -> str:
+    """The folder of the run that is under way over these sources, or of a new one."""
+    runs = _join(location, "runs", source_fingerprint(spark, source_dir))
+    ended = _read_log(spark, _join(runs, "_ended"))
+    return _join(runs, str(0 if ended is None else ended.count()))
+
+
+def _end_run(spark: SparkSession, source_dir: str, location: str) -> None:
+    run_dir = _run_dir(spark, source_dir, location)
+    spark.createDataFrame([(run_dir,)], "run string").coalesce(1).write.mode("append").parquet(_join(run_dir.rsplit("/", 1)[0], "_ended"))
+
+
 def _finished(spark: SparkSession, run_dir: str) -> dict[str, str]:
     log = _read_log(spark, _join(run_dir, "_finished"))
     if log is None:
@@ -189,25 +193,23 @@ def build_tables(
     location: str,
     stop_after: int | None = None,
 ) -> dict[str, str]:
-    """Write the twelve tables of a full reload, reusing tables already finished for these sources.
+    """Write the twelve tables of a full reload, reusing those that a stopped run over these sources has finished.
 
     Staged current orders and distinct lines are written once per run and the tables are built
-    from them, which cuts lineage and lets each table reread its inputs after a lost executor.
+    from them, which cuts lineage and lets each table reread its inputs after a lost executor. They are stored
+    in buckets by order and without the columns that no table needs, so both line facts join them where they lie.
     ``stop_after`` stops after that many newly written tables (to exercise restarts).
     """
-    run_dir = _join(location, "runs", source_fingerprint(spark, source_dir))
+    run_dir = _run_dir(spark, source_dir, location)
     done = _finished(spark, run_dir)
-    staged_names = ("order_header", "order_detail")
     base = Warehouse.from_sources(spark, source_dir)
     staged = dict(base.staged)
-    for name in staged_names:
-        key = f"staged_{name}"
+    for name, columns in NEEDED_COLUMNS.items():
+        key, rows = f"staged_{name}", staged[name].select(*columns)
         if key not in done:
-            path = _join(run_dir, key, uuid.uuid4().hex)
-            staged[name].write.parquet(path)
-            _record_finished(spark, run_dir, key, path)
-            done[key] = path
-        staged[name] = spark.read.parquet(done[key])
+            done[key] = write_buckets(rows, _join(run_dir, key), "order_id")
+            _record_finished(spark, run_dir, key, done[key])
+        staged[name] = read_buckets(spark, done[key], rows.schema, "order_id")
     wh = Warehouse(spark, staged)
     written = 0
     for table in TABLE_ORDER:
@@ -247,8 +249,7 @@ def full_reload(
 ) -> ReloadOutcome:
     """Rebuild all twelve tables, check them and publish them as a whole only without violations.
 
-    Reruns on unchanged sources reuse the finished tables, so two runs give the same tables and
-    rows. With violations nothing is published: ``strict`` raises :class:`ReloadFailed` carrying
+    A run that was stopped goes on with the tables it lacks; any other builds all of them. With violations nothing is published: ``strict`` raises :class:`ReloadFailed` carrying
     the rows; otherwise the outcome reports ``published=False``.
     """
     paths = build_tables(spark, source_dir, location, stop_after=stop_after)
@@ -258,7 +259,10 @@ def full_reload(
     clean = rows.where(F.col("violations") > 0).limit(1).count() == 0
     if clean:
         publish(spark, location, paths)
-    elif strict:
+    _end_run(spark, source_dir, location)
+    if clean:
+        return ReloadOutcome(rows, clean, dict(paths))
+    if strict:
         raise ReloadFailed(rows)
     return ReloadOutcome(rows, clean, dict(paths))
 
@@ -334,6 +338,7 @@ def reload_with_quarantine(spark: SparkSession, source_dir: str, location: str)
         clean[table] = spark.read.schema(spec.schema).parquet(path)
         clean_paths[table] = path
     publish(spark, location, clean_paths)
+    _end_run(spark, source_dir, location)
     return spark.read.parquet(quarantine_path).groupBy("table_name", "rule").agg(
         F.count(F.lit(1)).alias("rows"))
 

@@ -46,6 +46,13 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return df.select([f.name for f in declared.fields])
 
 
+def source_files(spark: SparkSession, *paths: str) -> list[tuple[str, int, str]]:
+    """Path, size and modification time of every file at the paths, from their listing alone."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    files = listed.select("path", "length", listed["modificationTime"].cast("string")).collect()  # doesn't open the files
+    return sorted(tuple(f) for f in files if not f.path.rsplit("/", 1)[-1].startswith(("_", ".")))
+
+
 @dataclass
 class Sources:
     """The extracts under one directory, read on first use (reads are lazy DataFrames)."""

@@ -11,15 +11,44 @@ partitioned on ``order_id`` and does not shuffle again. Every other extract is s
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcube.sources.reader import Sources
 from starcube.sources.schemas import SOURCE_TABLES
 
 
+#: The columns of the order extracts that the warehouse's tables are built from.
+NEEDED_COLUMNS = {
+    "order_header": ("order_id", "order_date", "status", "online", "seller_id", "rate_id", "total_due"),
+    "order_detail": ("order_id", "line_id", "product_id", "quantity", "unit_price", "discount"),
+}
+
+
+def write_buckets(frame: DataFrame, folder: str, key: str) -> str:
+    """Write a table in buckets by ``key``, as many as shuffles have partitions; returns its path, which ends in their number."""
+    buckets = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{folder}/{uuid.uuid4().hex}-{buckets}"
+    name = f"staged_{uuid.uuid4().hex}"
+    frame.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    frame.sparkSession.sql(f"DROP TABLE {name}")  # the catalog's entry alone: the files at the path stay
+    return path
+
+
+def read_buckets(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """A table that ``write_buckets`` has written; joins and groups by ``key`` don't shuffle it."""
+    name, buckets = f"staged_{uuid.uuid4().hex}", path.rsplit("-", 1)[1]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 def current_orders(order_header: DataFrame) -> DataFrame:
     """One row per order_id: the highest revision, then the latest modification.
 

@@ -29,6 +29,7 @@ from starcube.plans import dimensions as D
 from starcube.plans import facts as FA
 from starcube.plans import members as M
 from starcube.plans.conform import conform
+from starcube.sources.reader import source_files
 from starcube.sources.schemas import SOURCE_SCHEMAS
 
 # Header columns the orders fact and the order dimension are built from.
@@ -88,6 +89,21 @@ def start_fact_orders_stream(
     return writer.start()
 
 
+def land_files(spark: SparkSession, path: str, landing: str) -> str:
+    """Copy the files at ``path`` that are new or have changed to folders of their own; returns a pattern of these.
+
+    A file stream reads each path once, so it would miss what is written to a file that it knows.
+    """
+    log = read_if_there(spark, _join(landing, "_landed"))
+    known = {tuple(r) for r in log.collect()} if log is not None else set()
+    fresh = [file for file in source_files(spark, path) if file not in known]
+    if fresh:
+        rows = spark.read.schema(SOURCE_SCHEMAS["order_header"]).parquet(*(name for name, *_ in fresh))
+        rows.write.parquet(_join(landing, "files", uuid.uuid4().hex))
+        spark.createDataFrame(fresh, "path string, length long, modified string").coalesce(1).write.mode("append").parquet(_join(landing, "_landed"))
+    return _join(landing, "files", "*")
+
+
 def streamed_current_orders(spark: SparkSession, output_path: str) -> DataFrame:
     """Current orders as maintained by the stream: the latest update of each order."""
     updates = spark.read.parquet(output_path)

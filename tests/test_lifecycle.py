@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcube.plans import lifecycle as L
+from starcube.plans.facts import order_lines
 from starcube.plans.model import TABLE_ORDER, TABLES
 from starcube.plans.warehouse import Warehouse
+from starcube.sources.reader import Sources
+from starcube.sources.staging import NEEDED_COLUMNS, read_buckets, staged_frames, write_buckets
 from tests.builders import dec, sources, ts
 
 
@@ -73,6 +76,23 @@ def test_clean_reload_publishes_and_reruns_identically(spark, clean_sources, scr
     assert _snapshot(spark, location) == snap
 
 
+def test_a_reload_after_a_finished_one_builds_all_tables_again(spark, clean_sources, scratch):
+    first, second = (L.full_reload(spark, clean_sources, scratch) for _ in range(2))
+    assert set(first.table_paths.values()).isdisjoint(second.table_paths.values())
+
+
+def test_staged_orders_and_lines_join_without_a_shuffle(spark, clean_sources, scratch):
+    """Stored in buckets by order; only the columns that the tables need are stored."""
+    staged = staged_frames(Sources(spark, clean_sources))
+    frames = {}
+    for name, columns in NEEDED_COLUMNS.items():
+        rows = staged[name].select(*columns)
+        frames[name] = read_buckets(spark, write_buckets(rows, os.path.join(scratch, name), "order_id"), rows.schema, "order_id")
+        assert sorted(map(tuple, frames[name].collect())) == sorted(map(tuple, rows.collect()))
+    joined = order_lines(frames["order_detail"].hint("merge"), frames["order_header"])
+    assert joined.count() == 3 and "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_restart_equals_one_clean_run(spark, clean_sources, scratch):
     clean = os.path.join(scratch, "clean")
     L.full_reload(spark, clean_sources, clean)

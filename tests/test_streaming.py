@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starcube import jobs
@@ -64,3 +65,15 @@ def test_a_later_revision_of_an_applied_day_wins(spark, data_dir, scratch):
     S.merge_order_batches(spark, first, scratch)
     folder = S.merge_order_batches(spark, first.unionByName(again), scratch)
     assert [r.status for r in spark.read.parquet(os.path.join(folder, "orders")).collect()] == [5]
+
+
+def test_stream_reads_a_file_again_after_it_was_rewritten(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    rows = pq.read_table(os.path.join(source, "order_header.parquet"))
+    path = os.path.join(scratch, "order_header.parquet")
+    pq.write_table(rows.slice(0, 100), path)
+    pq.write_table(rows, f"{path}.old")  # not the extract
+    assert jobs.stream_fact_orders(spark, scratch).where("order_id >= 0").count() == len(set(rows["order_id"][:100].to_pylist()))
+    pq.write_table(rows, path)
+    expected = Warehouse.from_sources(spark, source).table("fact_orders")
+    assert_same_rows([tuple(r) for r in jobs.stream_fact_orders(spark, scratch).collect()], [tuple(r) for r in expected.collect()])
