@@ -1,12 +1,14 @@
 """Integrity checks that return their violations as DataFrames (an empty result means sound).
 
-Each check is one aggregation (or one anti join) keyed by what it checks, so it runs distributed
-with partial aggregation and never gathers a table on one task.
+Each check is one aggregation keyed by what it checks, so it runs distributed with partial
+aggregation and never gathers a table on one task. :func:`tally` serves many checks of many tables
+at once: every table is read a single time, and the partial counts of its partitions are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,32 +22,105 @@ def duplicate_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     ``key_value`` joins the key columns as text with '|'; it is null when any part is null, and all
     such rows form one group.
     """
-    parts: list[Column] = []
-    for i, c in enumerate(key):
-        if i:
-            parts.append(F.lit("|"))
-        parts.append(F.col(c).cast("string"))
-    key_value = F.concat(*parts) if len(parts) > 1 else parts[0]
-    counted = df.groupBy(key_value.alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+    counted = df.groupBy(key_text(key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
     return counted.where(F.col("key_value").isNull() | (F.col("rows") > 1)).select(
         F.lit(table).alias("table_name"), "key_value", "rows"
     )
 
 
-def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Non-null references absent from the parent: child_table, child_column, value, rows.
+def key_text(key: Sequence[str]) -> Column:
+    """The key's columns as text, joined with '|'; null when any of them is."""
+    parts: list[Column] = []
+    for c in key:
+        parts += [F.lit("|"), F.col(c).cast("string")]
+    return F.concat(*parts[1:]) if len(parts) > 2 else parts[1]
+
+
+@dataclass(frozen=True)
+class TableChecks:
+    """What to check of a table: its key, its references (column, parent table) and conditions to count.
 
-    References are counted before the join, so a value that most rows share is one row there.
+    ``faults`` maps (rule, column) to a condition that is true for each row breaking the rule.
     """
-    keys = parent.select(F.col(parent_column).alias("_ref"))
-    refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-    counted = refs.groupBy("_ref").agg(F.count(F.lit(1)).alias("rows"))
-    return counted.join(keys, "_ref", "left_anti").select(
-        F.lit(child_table).alias("child_table"),
-        F.lit(column).alias("child_column"),
-        F.col("_ref").cast("string").alias("value"),
-        "rows",
-    )
+
+    key: tuple[str, ...] = ()
+    references: tuple[tuple[str, str], ...] = ()
+    faults: Mapping[tuple[str, str], Column] = field(default_factory=dict)
+
+
+def _places(checks: Mapping[str, TableChecks]) -> dict[str, list[tuple[str, str]]]:
+    """The (child table, column) pairs that refer to each table; their order numbers their counts."""
+    places: dict[str, list[tuple[str, str]]] = {}
+    for table, wanted in checks.items():
+        for column, parent in wanted.references:
+            places.setdefault(parent, []).append((table, column))
+    return places
+
+
+def tally(frames: Mapping[str, DataFrame], checks: Mapping[str, TableChecks]) -> DataFrame:
+    """Counts for all checks of all tables from one pass over each: rule, table_name, value, rows, references.
+
+    Every row tells that it exists (rule ``rows``), its key and what it refers to (rule ``key``, under
+    the table that owns the key) and which faults it has (the column's name is the value). ``rows``
+    counts a key's own rows, and ``references`` those of each referring column. Keys and references
+    of equal value meet in one group, so orphans need no join, and a value that most rows share is
+    counted before the shuffle.
+    """
+    places = _places(checks)
+    width = max([len(p) for p in places.values()], default=0)
+
+    def entry(rule: str, table: str, value: Column, place: int = -1) -> Column:
+        return F.struct(
+            F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), value.cast("string").alias("value"), F.lit(place).alias("place"))
+
+    parts = []
+    for table, wanted in checks.items():
+        entries = [entry("rows", table, F.lit(None))]
+        if wanted.key:
+            entries.append(entry("key", table, key_text(wanted.key)))
+        for column, parent in wanted.references:
+            place = places[parent].index((table, column))
+            entries.append(F.when(F.col(column).isNotNull(), entry("key", parent, F.col(column), place)))
+        for (rule, column), broken in wanted.faults.items():
+            entries.append(F.when(broken, entry(rule, table, F.lit(column))))
+        parts.append(frames[table].select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*"))
+    counts = [F.count_if(F.col("place") == i).alias(f"_{i}") for i in range(width)]
+    counted = union_all(parts).groupBy("rule", "table_name", "value").agg(F.count_if(F.col("place") < 0).alias("rows"), *counts)
+    references = F.array(*[f"_{i}" for i in range(width)]).cast("array<bigint>")
+    return counted.select("rule", "table_name", "value", "rows", references.alias("references"))
+
+
+def violations(tallied: DataFrame, checks: Mapping[str, TableChecks], with_rows: bool = False) -> DataFrame:
+    """What a tally shows to be wrong: table_name, rule, column_name, value, rows.
+
+    * ``primary_key``: a key that is null or repeated, with the rows that have it
+    * ``foreign_key``: a value that the referenced table lacks, with the rows that refer to it
+    * any other rule: a column and the rows that break the rule there; the value is null
+    * ``rows``, if ``with_rows``: no fault, but the rows of each table
+    """
+    def finding(table: Column, rule: Column, column: Column, value: Column, rows: Column) -> Column:
+        return F.struct(
+            table.alias("table_name"), rule.alias("rule"), column.alias("column_name"), value.alias("value"), rows.alias("rows"))
+
+    table, rule, value, rows = (F.col(c) for c in ("table_name", "rule", "value", "rows"))
+    keyed, nothing = rule == "key", F.lit(None).cast("string")
+    names = F.create_map(*[F.lit(x) for name, c in checks.items() for x in (name, "|".join(c.key))])
+    itself = F.when(
+        keyed & (rows > 0) & (value.isNull() | (rows > 1)), finding(table, F.lit("primary_key"), names[table], value, rows)
+    ).when(~keyed & (F.lit(with_rows) | (rule != "rows")), finding(table, rule, value, nothing, rows))
+    found = F.array(itself)
+    if places := _places(checks):
+        referring = F.create_map(*[
+            x for parent, children in places.items()
+            for x in (F.lit(parent), F.array(*[F.struct(F.lit(t).alias("table"), F.lit(c).alias("column")) for t, c in children]))
+        ])
+
+        def orphan(count: Column, place: Column) -> Column:
+            child = F.get(referring[table], place)
+            return F.when(keyed & (rows == 0) & (count > 0), finding(child["table"], F.lit("foreign_key"), child["column"], value, count))
+
+        found = F.concat(found, F.transform("references", orphan))
+    return tallied.select(F.inline(F.array_compact(found)))
 
 
 def _stack_counts(df: DataFrame, table: str, counts: Mapping[str, Column]) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starcube.operators import checks as K
 from starcube.operators.joins import bounded_broadcast
 from starcube.plans import quality as Q
 from starcube.plans.model import TABLE_ORDER, TABLES
@@ -226,17 +225,9 @@ def build_tables(
 
 
 def check_written(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """rows_built and violations per table for written tables."""
-    wh = stored_warehouse(spark, paths)
-    checks = {
-        "primary_key": Q.check_primary_key(wh),
-        "foreign_key": Q.check_foreign_key(wh),
-        "not_null": Q.check_not_null(wh),
-        "column_fit": Q.check_column_fit(wh, numbers_from_rows=False),
-    }
-    violations = {r["table_name"]: r["violations"] for r in Q.violations_per_table(checks).collect()}
-    built = [(t, wh.table(t).count()) for t in TABLE_ORDER]
-    rows = [(t, n, int(violations.get(t, 0) or 0)) for t, n in built]
+    """rows_built and violations per table for written tables, each read once."""
+    found = {r["table_name"]: r for r in Q.rows_and_violations(stored_warehouse(spark, paths)).collect()}
+    rows = [(t, found[t]["rows_built"], found[t]["violations"]) if t in found else (t, 0, 0) for t in TABLE_ORDER]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 

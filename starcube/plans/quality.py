@@ -37,11 +37,10 @@ def check_primary_key(wh: Warehouse) -> DataFrame:
 
 
 def check_foreign_key(wh: Warehouse) -> DataFrame:
-    frames = []
-    for name in TABLE_ORDER:
-        for column, parent, parent_column in TABLES[name].references:
-            frames.append(K.orphans(wh.table(name), name, column, wh.table(parent), parent_column))
-    return K.union_all(frames)
+    checks = _reload_checks(references_only=True)
+    found = K.violations(K.tally(wh.tables(), checks), checks)
+    return found.where("rule = 'foreign_key'").select(
+        F.col("table_name").alias("child_table"), F.col("column_name").alias("child_column"), "value", "rows")
 
 
 def check_not_null(wh: Warehouse) -> DataFrame:
@@ -53,24 +52,51 @@ def check_not_null(wh: Warehouse) -> DataFrame:
     return K.union_all(frames)
 
 
-def check_column_fit(wh: Warehouse, numbers_from_rows: bool = True) -> DataFrame:
-    """Text widths are checked on the tables as loaded; numbers on the rounded values before the casts.
-
-    Over tables already written (``numbers_from_rows=False``) a number that did not fit is the
-    null left by the cast: the fit-checked columns are rounded from source values that are never
-    null (a null commission becomes 0.00), so in a built table they are null only on overflow.
-    """
+def check_column_fit(wh: Warehouse) -> DataFrame:
+    """Text widths and numbers, both as built: numbers are rounded but not cast yet."""
     frames = []
     for name in TABLE_ORDER:
         spec = TABLES[name]
         decimals = {c: spec.decimal_columns()[c] for c in FIT_CHECKED_DECIMALS.get(name, ())}
-        if spec.widths:
-            frames.append(K.fit_violations(wh.table(name), name, spec.widths, {}))
-        if decimals and numbers_from_rows:
-            frames.append(K.fit_violations(wh.rows(name), name, {}, decimals))
-        elif decimals:
-            frames.append(K.null_counts(wh.table(name), name, list(decimals)))
-    return K.union_all(frames).groupBy("table_name", "column_name").agg(F.sum("rows").cast("bigint").alias("rows"))
+        if spec.widths or decimals:
+            frames.append(K.fit_violations(wh.rows(name), name, spec.widths, decimals))
+    return K.union_all(frames)
+
+
+def _reload_checks(references_only: bool = False) -> dict[str, K.TableChecks]:
+    """What a reload is checked for; ``references_only`` leaves out all but references and the keys they need.
+
+    In a written table a number that did not fit is the null left by the cast: the fit-checked columns
+    are rounded from source values that are never null (a null commission becomes 0.00), so they are
+    null only on overflow.
+    """
+    checks = {}
+    referenced = {parent for spec in TABLES.values() for _, parent, _ in spec.references}
+    for name, spec in TABLES.items():
+        broken = {}
+        if not references_only:
+            broken |= {("not_null", c): F.col(c).isNull() for c in spec.required}
+            broken |= {("column_fit", c): F.length(c) > width for c, width in spec.widths.items()}
+            broken |= {("column_fit", c): F.col(c).isNull() for c in FIT_CHECKED_DECIMALS.get(name, ())}
+        key = spec.key if name in referenced or not references_only else ()
+        checks[name] = K.TableChecks(key, tuple((column, parent) for column, parent, _ in spec.references), broken)
+    return checks
+
+
+def load_violations(wh: Warehouse) -> DataFrame:
+    """All violations of written tables, each read once: table_name, rule, column_name, value, rows."""
+    checks = _reload_checks()
+    return K.violations(K.tally(wh.tables(), checks), checks)
+
+
+def rows_and_violations(wh: Warehouse) -> DataFrame:
+    """Rows and violations of each written table that has any, from the same single pass."""
+    checks = _reload_checks()
+    tallied = K.tally(wh.tables(), checks)
+    return K.violations(tallied, checks, with_rows=True).groupBy("table_name").agg(
+        F.sum(F.when(F.col("rule") == "rows", F.col("rows")).otherwise(0)).alias("rows_built"),
+        F.sum(F.when(F.col("rule") != "rows", F.col("rows")).otherwise(0)).alias("violations"),
+    )
 
 
 # Attribute dependencies declared by the cube: (table, key, dependent).
@@ -95,12 +121,3 @@ def check_attribute_relationship(wh: Warehouse, seller_rows: DataFrame) -> DataF
         K.dependency_violations(frames[table], table, key, dep)
         for table, key, dep in ATTRIBUTE_DEPENDENCIES
     ])
-
-
-def violations_per_table(checks: dict[str, DataFrame]) -> DataFrame:
-    """Sum the 'rows' of the key, reference, required-column and fit checks per table."""
-    parts = []
-    for check, df in checks.items():
-        table_col = "child_table" if check == "foreign_key" else "table_name"
-        parts.append(df.select(F.col(table_col).alias("table_name"), F.col("rows").cast("bigint")))
-    return K.union_all(parts).groupBy("table_name").agg(F.sum("rows").alias("violations"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starcube.operators import checks as K
 from starcube.plans.quality import check_attribute_relationship
 from starcube.plans.warehouse import Warehouse
@@ -21,8 +23,33 @@ def test_duplicate_and_null_keys(spark):
 def test_orphans_ignore_nulls(spark):
     child = spark.createDataFrame([(1,), (2,), (2,), (None,)], "p long")
     parent = spark.createDataFrame([(1,)], "id long")
-    got = [(r.value, r.rows) for r in K.orphans(child, "c", "p", parent, "id").collect()]
-    assert got == [("2", 2)]
+    checks = {"c": K.TableChecks(references=(("p", "t"),)), "t": K.TableChecks(key=("id",))}
+    got = [tuple(r) for r in K.violations(K.tally({"c": child, "t": parent}, checks), checks).collect()]
+    assert got == [("c", "foreign_key", "p", "2", 2)]
+
+
+def test_one_pass_finds_planted_faults_of_every_rule(spark):
+    parent = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "long name")], "id long, name string")
+    first = spark.createDataFrame([(1, 1, 5), (1, 1, 5), (1, 7, 8), (1, None, 9)], "a int, p int, q long")
+    second = spark.createDataFrame([(7,)] * 3 + [(2,)], "p long")
+    checks = {
+        "parent": K.TableChecks(("id",), faults={("not_null", "name"): F.col("name").isNull(), ("column_fit", "name"): F.length("name") > 4}),
+        "first": K.TableChecks(("a", "p"), (("p", "parent"), ("q", "parent"))),
+        "second": K.TableChecks(references=(("p", "parent"),)),
+    }
+    frames = {"parent": parent, "first": first, "second": second}
+    tallied = K.tally(frames, checks)
+    assert {tuple(r) for r in K.violations(tallied, checks).collect()} == {
+        ("parent", "primary_key", "id", "1", 2), ("parent", "primary_key", "id", None, 1),
+        ("parent", "not_null", "name", None, 1), ("parent", "column_fit", "name", None, 1),
+        ("first", "primary_key", "a|p", "1|1", 2), ("first", "primary_key", "a|p", None, 1),
+        ("first", "foreign_key", "p", "7", 1), ("second", "foreign_key", "p", "7", 3),
+        ("first", "foreign_key", "q", "5", 2), ("first", "foreign_key", "q", "8", 1), ("first", "foreign_key", "q", "9", 1),
+    }
+    rows = K.violations(tallied, checks, with_rows=True).where("rule = 'rows'")
+    assert {r.table_name: r.rows for r in rows.collect()} == {"parent": 4, "first": 4, "second": 4}
+    empty = {name: frame.limit(0) for name, frame in frames.items()}
+    assert K.violations(K.tally(empty, checks), checks, with_rows=True).count() == 0
 
 
 def test_nulls_and_fit(spark):

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starcube.plans import lifecycle as L
 from starcube.plans.facts import order_lines
 from starcube.plans.model import TABLE_ORDER, TABLES
+from starcube.plans.quality import load_violations
+from starcube.plans.stored import stored_warehouse
 from starcube.plans.warehouse import Warehouse
 from starcube.sources.reader import Sources
 from starcube.sources.staging import NEEDED_COLUMNS, read_buckets, staged_frames, write_buckets
@@ -93,6 +95,13 @@ def test_staged_orders_and_lines_join_without_a_shuffle(spark, clean_sources, sc
     assert joined.count() == 3 and "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_reload_is_checked_in_one_pass_over_each_table(spark, clean_sources, scratch):
+    found = load_violations(stored_warehouse(spark, L.build_tables(spark, clean_sources, scratch)))
+    assert found.count() == 0
+    assert {f.split("/")[-3] for f in found.inputFiles()} == set(TABLE_ORDER)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == len(TABLE_ORDER)
+
+
 def test_restart_equals_one_clean_run(spark, clean_sources, scratch):
     clean = os.path.join(scratch, "clean")
     L.full_reload(spark, clean_sources, clean)
