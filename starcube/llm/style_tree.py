@@ -7,9 +7,11 @@ content (the text). What looks and reads alike on nearly every page, such as a m
 and its branch is removed from each page.
 
 Markup that names a role comes first, because entropy can't judge a host of few pages, nor an article that
-has many copies. Elements for navigation, notices, adverts, forms or reader comments are never important;
-an ``article`` or ``main`` element always is, and if a page has one, only what is in it is main text.
-Copies of a page count once in the tree.
+has many copies. Elements for headers, navigation, notices, adverts, forms or reader comments are never important;
+an ``article`` or ``main`` element always is, and if a page has one, only what is in it is main text, without
+the branches that the host repeats in its articles. Such an element in a wrapper whose class names another role,
+as in ``layout with-sidebar``, is main text if the page has no other and less text elsewhere. Copies of a page
+count once in the tree, and so do equal branches of articles with the same heading.
 
 * null or empty html, or a page without main text: an empty text
 * null url: the page belongs to the tree of all pages without one
@@ -42,7 +44,7 @@ INLINE = {
 CONTAINERS = {"article", "aside", "body", "div", "dl", "footer", "form", "header", "main", "nav", "ol", "section", "table", "ul"}
 MAIN = {"article", "main"}
 NEVER_MAIN = {
-    "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select",
+    "aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript", "object", "script", "select",
     "style", "svg", "template", "textarea",
 }
 # Words in a class or id that name such a role; the second set only outside of an article.
@@ -52,6 +54,8 @@ NOISE_NAMES = {
     "popup", "promo", "related", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
 NOISE_OUTSIDE = {"alert", "header", "masthead", "search", "topbar"}
+# Articles in a wrapper of such a name are the readers' own.
+COMMENTS = {"comment", "comments", "disqus", "respond"}
 _WORD = re.compile(r"[a-z]+")
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
@@ -65,10 +69,13 @@ class _Page:
     def __init__(self, unimportant: frozenset[str] = frozenset(), nodes: bool = False):
         self.unimportant, self.nodes = unimportant, [] if nodes else None
         self.main: list[str] = []
+        self.wrapped: list[str] = []
         self.rest: list[str] = []
         self.everything: list[str] = []
         self.has_main = False
-        # open elements: tag, node, state (None: neither main nor removed), child tags, where its text begins
+        self.heading = ""
+        # open elements: tag, node, state, child tags, where its text begins. States: main; wrapped, for main text in a
+        # wrapper of another role; named, for the rest of such a wrapper; removed; None for all else
         self.open: list[tuple[str, str, str | None, list[str], int]] = [("", "", None, [], 0)]
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -88,15 +95,22 @@ class _Page:
             children.append(tag)
             node = f"{above}/{tag}{'.' * bool(names)}{names}"
         if state != "removed":
-            words = set(_WORD.findall(names))
-            if tag in NEVER_MAIN or words & NOISE_NAMES and tag not in ("html", "body") or state != "main" and (tag == "header" or words & NOISE_OUTSIDE and tag not in ("html", "body", *MAIN)):
-                state = "removed"
-            elif tag in MAIN:
-                state, self.has_main = "main", True
-            elif state is None and node != above and node in self.unimportant:
-                state = "removed"
+            state = self._state(tag, names, state, node != above and node in self.unimportant)
         self.open.append((tag, node, state, [] if tag in CONTAINERS else children, len(self.everything)))
 
+    def _state(self, tag: str, names: str, above: str | None, unimportant: bool) -> str | None:
+        # a text's class can have any subject, such as "social-studies", so only a whole name tells its role
+        words = set(_WORD.findall(names) if tag in CONTAINERS else names.split())
+        within = above in ("main", "wrapped")
+        if tag in NEVER_MAIN:
+            return "removed"
+        if tag not in ("html", "body") and (words & NOISE_NAMES or not within and tag not in MAIN and words & NOISE_OUTSIDE):
+            return "removed" if within or tag in MAIN or words & COMMENTS else "named"
+        if tag in MAIN:
+            self.has_main |= above is None
+            return above if within else "wrapped" if above == "named" else "main"
+        return "removed" if unimportant else above
+
     def _end(self, tag: str) -> None:
         if tag not in INLINE:
             self._text(" ")
@@ -114,14 +128,21 @@ class _Page:
             self.everything.append(data)
         elif state == "main":
             self.main.append(data)
+        elif state == "wrapped":
+            self.wrapped.append(data)
         elif state is None:
             self.rest.append(data)
 
     def _close(self) -> None:
-        tag, node, _, children, begin = self.open.pop()
-        if self.nodes is not None and tag in CONTAINERS and tag != "body":
-            text = " ".join("".join(self.everything[begin:]).split())
-            self.nodes.append((node, zlib.crc32(" ".join(children).encode()), zlib.crc32(text.encode())))
+        tag, node, state, children, begin = self.open.pop()
+        if self.nodes is None or tag == "body" or tag not in CONTAINERS and tag != "h1":
+            return
+        text = " ".join("".join(self.everything[begin:]).split())
+        within = state in ("main", "wrapped")
+        if tag == "h1":
+            self.heading = self.heading or text * within
+        else:
+            self.nodes.append((node, zlib.crc32(" ".join(children).encode()), zlib.crc32(text.encode()), within))
 
     def read(self, html: str) -> _Page:
         at = 0
@@ -145,15 +166,18 @@ class _Page:
 
 def main_text(html: str | None, unimportant: frozenset[str] = frozenset()) -> str:
     page = _Page(unimportant).read(html or "")
-    return " ".join("".join(page.main if page.has_main else page.rest).split())
+    main, wrapped, rest = (" ".join("".join(part).split()) for part in (page.main, page.wrapped, page.rest))
+    return main if page.has_main else max(rest, wrapped, key=len)
 
 
 def _nodes(batches):
     for batch in batches:
         rows = set()
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            page = _Page(nodes=True).read(html or "")
             copy = zlib.crc32((html or "").encode())
-            rows.update((host, copy, node, look, text) for node, look, text in _Page(nodes=True).read(html or "").nodes)
+            article = zlib.crc32(page.heading.encode()) if page.heading else copy
+            rows.update((host, article if within else copy, node, look, text) for node, look, text, within in page.nodes)
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "node", "look", "text"])

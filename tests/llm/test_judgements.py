@@ -64,6 +64,28 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found == {i: f"Article number {i} has its own words" for i in range(12)} | {99: ""}
 
 
+def test_articles_survive_their_wrappers_and_lose_headers_and_comments():
+    article = "<article><header>By Ann</header><h1>Title</h1><p class='social-studies'>Text</p><p class=share>no</p></article>"
+    assert T.main_text(f"<div class='layout with-sidebar'>{article}</div>") == "Title Text"
+    assert T.main_text(f"<div class=sidebar><article>Teaser</article></div>{article}") == "Title Text"
+    assert T.main_text("<div><p>Story</p></div><ol class=comments><li><article>A long reader comment</article></ol>") == "Story"
+
+
+def test_blocks_repeated_inside_articles_are_removed_but_not_those_of_copies(spark):
+    # made-up pages: the first host repeats a block in different articles, the second has near copies of one article
+    page = "<article><h1>{0}</h1><p>Words of page {1}</p><div class=box>Same on each page</div><section>Part {1}</section></article>"
+    rows = [(i, "a", page.format(f"Title {i}", i)) for i in range(12)] + [(i, "b", page.format("Title", i)) for i in range(12, 24)]
+    rows += [(30, "a", ""), (31, "c", "<article>" + "long text " * 200_000 + "</article>"), rows[0]]
+    frame = spark.createDataFrame(rows, "page_id long, host string, html string").withColumns({"text": F.lit(1), "node": F.lit("own")})
+    found = T.extract(frame, "html", F.col("host")).collect()
+    assert len(found) == len(rows) and {r.node for r in found} == {"own"}
+    texts = {r.page_id: r.text for r in found}
+    assert {i: texts[i] for i in range(12)} == {i: f"Title {i} Words of page {i} Part {i}" for i in range(12)}
+    assert {i: texts[i] for i in range(12, 24)} == {i: f"Title Words of page {i} Same on each page Part {i}" for i in range(12, 24)}
+    assert texts[30] == "" and len(texts[31]) == 2_000_000 - 1
+    assert T.extract(frame.limit(0), "html", F.col("host")).count() == 0
+
+
 def test_replies_follow_their_quotes(spark):
     rows = [
         (1, 1, "Shall we meet?\nOn Monday?"), (1, 2, "Off topic"),
@@ -88,3 +110,12 @@ def test_nearest_vectors_equal_brute_force(spark):
             scores = sorted((-int(a @ b), i) for m, (i, b) in enumerate(valid) if m != n)[:5]
             expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_few_equal_or_no_vectors(spark):
+    schema = "vec_id long, embedding array<double>"
+    few = M.top_k(spark.createDataFrame([(0, [1.0, 2.0]), (1, [0.5, 0.0]), (2, None)], schema), F.col("id") == 0, 5)
+    assert [tuple(r) for r in few.collect()] == [(0, 1, 1, 512 * 1024)]
+    equal = M.top_k(spark.createDataFrame([(i, [1.0, -1.0]) for i in range(9)], schema), F.col("id") == 4, 3)
+    assert sorted((r.rank, r.id) for r in equal.collect()) == [(1, 0), (2, 1), (3, 2)]
+    assert M.top_k(spark.createDataFrame([], schema), F.col("id") == 0, 5).count() == 0
