@@ -1,8 +1,9 @@
 """Exact top-k search by inner product with MaxScore pruning.
 
 The components of a query vector are its terms. In a shard of vectors, each term has a lowest and a
-highest possible contribution. Terms are taken by the size of their range: once a few vectors have been
-scored in full, terms whose ranges together can't lift a vector to the k-th best score aren't essential.
+highest possible contribution. Terms are taken by the size of their range. The widest eighth picks k vectors to
+score in full; the last terms aren't essential if all of them at their highest can't lift a vector that is at its
+lowest in the others to the k-th best of these scores.
 Essential terms are summed for all vectors of the shard; the others are probed only while a vector stays
 competitive. The best of all shards are merged.
 
@@ -60,7 +61,11 @@ def best(query: np.ndarray, vectors: np.ndarray, k: int, left_out: np.ndarray) -
     score = vectors[alive][:, terms[:step]] @ query[terms[:step]]
     first = alive[np.argpartition(-score, k - 1)[:k]]
     bar = (vectors[first] @ query).min()  # k vectors reach it
-    for start in range(step, len(terms) + step, step):
+    others = np.append(0, np.cumsum(least[terms]))  # what the terms before each add at least
+    enough = np.flatnonzero(others + rest < bar)
+    split = max(step, enough[0] if len(enough) else len(terms))
+    score = score + vectors[alive][:, terms[step:split]] @ query[terms[step:split]]
+    for start in range(split, len(terms) + step, step):
         competitive = score + rest[min(start, len(terms))] >= bar
         alive, score = alive[competitive], score[competitive]
         own = terms[start : start + step]
