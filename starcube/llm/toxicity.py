@@ -33,7 +33,9 @@ from starcube.llm.storage import staged, table
 #: Labelled texts that the lexicon is learned from, at most; a random choice by hash if there are more.
 TRAINING_ROWS = 20_000
 SHORTEST, LONGEST = 3, 12  # characters of a term
-LEAST_TEXTS = 3  # and at least one in a hundred toxic texts
+LEAST_TEXTS = 3
+#: How much likelier, as a logarithm, a term's texts are with its own share of toxic ones than with that of all texts.
+LEAST_EVIDENCE = 9.0
 LEAST_NEIGHBOURS = 4
 LEAST_WEIGHT = 3.0  # as a logarithm: 20 times as frequent in toxic texts
 
@@ -143,8 +145,11 @@ def learn(labelled: DataFrame) -> Lexicon:
     if not n_toxic or not n_clean:
         return Lexicon()
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
+    part = lambda count, of: F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) * (n_clean + n_toxic) / ((F.col("clean") + F.col("toxic")) * of))).otherwise(0.0)
+    evidence = part("toxic", n_toxic) + part("clean", n_clean)
     counted = sample.mapInArrow(_beginnings, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    likely = {r.term: (r.toxic, r.weight) for r in counted.withColumn("weight", weight).where((F.col("toxic") >= max(LEAST_TEXTS, n_toxic // 100)) & (F.col("weight") >= LEAST_WEIGHT)).collect()}
+    proven = (F.col("toxic") >= LEAST_TEXTS) & (evidence >= LEAST_EVIDENCE) & (weight >= LEAST_WEIGHT)
+    likely = {r.term: (r.toxic, r.weight) for r in counted.where(proven).withColumn("weight", weight).collect()}
     draft = spark.sparkContext.broadcast(Lexicon({term: w for term, (_, w) in likely.items()}))
 
     def neighbours(batches):

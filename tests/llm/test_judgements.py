@@ -54,6 +54,15 @@ def test_terms_are_learned_without_copied_words_and_found_in_disguise(spark):
     assert X.learn(spark.createDataFrame(clean, "text string, toxic int")).weights == {}
 
 
+def test_rare_terms_are_learned_beside_a_common_one(spark):
+    # "grumbler" and "snarfle" are made-up insults; the second is in fewer than one in a hundred toxic texts
+    choose = np.random.default_rng(3)
+    words = lambda n: [f"w{i}" for i in choose.integers(0, 5000, n)]
+    toxic = [(" ".join([*words(9), "snarfle" if i < 12 else "grumbler", *words(9)]), 1) for i in range(1500)]
+    clean = [(" ".join(words(20)), 0) for _ in range(6000)]
+    assert set(X.learn(spark.createDataFrame(toxic + clean, "text string, toxic int")).weights) == {"grumbler", "snarfle"}
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     assert T.main_text("<nav>menu</nav><article><h1>A&amp;B</h1><p>x<b>y</b><br>z<script>no</script><div class=comments>no</div></article>tail") == "A&B xy z"
     assert T.main_text(None) == T.main_text("<p class='cookie notice'>no</p>") == ""
