@@ -102,6 +102,30 @@ def test_lines_of_five_words_may_differ_by_one(spark):
     assert found == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 0, 9: 0, 10: 0}
 
 
+def test_long_lines_may_have_two_other_words(spark):
+    """Made-up lines of up to 700 words, with up to three words replaced, against a comparison of all pairs."""
+    choose = random.Random(5)
+    lines = []
+    for n in (39, 40, 50, 50, 64, 65, 130, 700):
+        base = [f"w{choose.randrange(10_000)}" for _ in range(n)]
+        lines.append(base)
+        for _ in range(8):
+            changed = list(base)
+            start = choose.choice([0, n // 2, n - 4])
+            for place in choose.sample(range(n), 3) if choose.random() < 0.5 else (start, start + 1, start + 3)[: choose.randint(2, 3)]:
+                changed[place] = f"x{choose.randrange(3)}"
+            lines.append(changed)
+        twice = list(base)
+        twice[n // 3], twice[n // 2] = "other", "words"
+        lines.append(twice)
+    near = {i for i, a in enumerate(lines) if any(L.one_word_apart(b, a) or a == b for b in lines[:i])}
+    left = [i for i in range(len(lines)) if i not in near]
+    far = {i for i in left if len(lines[i]) >= 40 and any(L.two_words_replaced(lines[j], lines[i]) for j in left if j < i)}
+    assert len(far) > 10
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in L.dedup_lines(frame).where("n_removed = 1").collect()} == near | far
+
+
 def test_one_word_apart():
     assert L.one_word_apart(list("abc"), list("axc")) and L.one_word_apart(list("abc"), list("ac"))
     assert L.one_word_apart(list("ab"), list("abc")) and not L.one_word_apart(list("abc"), list("xbz"))
