@@ -34,9 +34,9 @@ from starcube.plans.model import TABLE_ORDER, TABLES
 from starcube.plans.stored import stored_warehouse
 from starcube.plans.summaries import leaf_summaries
 from starcube.plans.warehouse import Warehouse
-from starcube.sources.reader import source_files, source_path
+from starcube.sources.reader import Sources, source_files, source_path
 from starcube.sources.schemas import SOURCE_TABLES
-from starcube.sources.staging import NEEDED_COLUMNS, read_buckets, write_buckets
+from starcube.sources.staging import NEEDED_COLUMNS, partitions_for, read_buckets, staged_frames, write_buckets
 
 RESULT_SCHEMA = "table_name string, rows_built bigint, violations bigint"
 
@@ -201,12 +201,13 @@ def build_tables(
     """
     run_dir = _run_dir(spark, source_dir, location)
     done = _finished(spark, run_dir)
-    base = Warehouse.from_sources(spark, source_dir)
-    staged = dict(base.staged)
+    sources = Sources(spark, source_dir)
+    buckets = partitions_for(*(sources[name] for name in NEEDED_COLUMNS))
+    staged = staged_frames(sources, buckets)
     for name, columns in NEEDED_COLUMNS.items():
         key, rows = f"staged_{name}", staged[name].select(*columns)
         if key not in done:
-            done[key] = write_buckets(rows, _join(run_dir, key), "order_id")
+            done[key] = write_buckets(rows, _join(run_dir, key), "order_id", buckets)
             _record_finished(spark, run_dir, key, done[key])
         staged[name] = read_buckets(spark, done[key], rows.schema, "order_id")
     wh = Warehouse(spark, staged)
@@ -224,9 +225,17 @@ def build_tables(
     return {t: done[t] for t in TABLE_ORDER if t in done}
 
 
+def _by_order(rows: DataFrame) -> DataFrame:
+    """Rows of a written table; those of a large one are dealt out by order, so that no task has many to group at once."""
+    partitions = partitions_for(rows) if "order_id" in rows.columns else None
+    return rows.repartition(partitions, "order_id") if partitions else rows
+
+
 def check_written(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """rows_built and violations per table for written tables, each read once."""
-    found = {r["table_name"]: r for r in Q.rows_and_violations(stored_warehouse(spark, paths)).collect()}
+    tables = {name: _by_order(rows) for name, rows in stored_warehouse(spark, paths).tables().items()}
+    written = Warehouse(spark, {}, with_members=False, tables=tables)
+    found = {r["table_name"]: r for r in Q.rows_and_violations(written).collect()}
     rows = [(t, found[t]["rows_built"], found[t]["violations"]) if t in found else (t, 0, 0) for t in TABLE_ORDER]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
@@ -315,7 +324,7 @@ def reload_with_quarantine(spark: SparkSession, source_dir: str, location: str)
     rules = {"_pk": "primary_key", "_fk": "foreign_key", "_nn": "not_null", "_fit": "column_fit"}
     for table in PARENT_FIRST:
         spec = TABLES[table]
-        built = spark.read.schema(spec.schema).parquet(paths[table])
+        built = _by_order(spark.read.schema(spec.schema).parquet(paths[table]))
         flagged = _flags(built, table, clean).cache()
         bad = F.col("_pk") | F.col("_fk") | F.col("_nn") | F.col("_fit")
         values = F.to_json(F.struct(*spec.column_names), {"ignoreNullFields": "false"})
