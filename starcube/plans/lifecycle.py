@@ -36,7 +36,7 @@ from starcube.plans.summaries import leaf_summaries
 from starcube.plans.warehouse import Warehouse
 from starcube.sources.reader import Sources, source_files, source_path
 from starcube.sources.schemas import SOURCE_TABLES
-from starcube.sources.staging import NEEDED_COLUMNS, partitions_for, read_buckets, staged_frames, write_buckets
+from starcube.sources.staging import NEEDED_COLUMNS, partitions_for, read_buckets, shuffles_of, staged_frames, write_buckets
 
 RESULT_SCHEMA = "table_name string, rows_built bigint, violations bigint"
 
@@ -233,9 +233,10 @@ def _by_order(rows: DataFrame) -> DataFrame:
 
 def check_written(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """rows_built and violations per table for written tables, each read once."""
-    tables = {name: _by_order(rows) for name, rows in stored_warehouse(spark, paths).tables().items()}
-    written = Warehouse(spark, {}, with_members=False, tables=tables)
-    found = {r["table_name"]: r for r in Q.rows_and_violations(written).collect()}
+    stored = stored_warehouse(spark, paths).tables()
+    written = Warehouse(spark, {}, with_members=False, tables={name: _by_order(rows) for name, rows in stored.items()})
+    with shuffles_of(spark, partitions_for(*stored.values())):  # the keys of all tables meet in one shuffle
+        found = {r["table_name"]: r for r in Q.rows_and_violations(written).collect()}
     rows = [(t, found[t]["rows_built"], found[t]["violations"]) if t in found else (t, 0, 0) for t in TABLE_ORDER]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 

@@ -9,12 +9,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starcube.operators import checks
 from starcube.plans import lifecycle as L
 from starcube.plans.facts import order_lines
 from starcube.plans.model import TABLE_ORDER, TABLES
 from starcube.plans.quality import load_violations
 from starcube.plans.stored import stored_warehouse
 from starcube.plans.warehouse import Warehouse
+from starcube.sources import staging
 from starcube.sources.reader import Sources
 from starcube.sources.staging import NEEDED_COLUMNS, read_buckets, staged_frames, write_buckets
 from tests.builders import dec, sources, ts
@@ -102,6 +104,23 @@ def test_a_reload_is_checked_in_one_pass_over_each_table(spark, clean_sources, s
     assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == len(TABLE_ORDER)
 
 
+def test_more_keys_to_check_make_more_partitions_rather_than_larger_ones(spark, clean_sources, scratch, monkeypatch):
+    paths = L.build_tables(spark, clean_sources, os.path.join(scratch, "wh"))
+    violations, sizes = checks.violations, []
+
+    def measured(tallied, *args, **kwargs):
+        sizes.extend(r["count"] for r in tallied.groupBy(F.spark_partition_id()).count().collect())
+        return violations(tallied, *args, **kwargs)
+
+    monkeypatch.setattr(checks, "violations", measured)
+    monkeypatch.setattr(staging, "ROWS_PER_PARTITION", 50)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = {r["table_name"]: r for r in L.check_written(spark, paths).collect()}
+    assert rows["dim_date"]["rows_built"] >= 1_000 and not any(r["violations"] for r in rows.values())
+    assert sum(sizes) > 1_000 and max(sizes) <= 2 * staging.ROWS_PER_PARTITION
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_restart_equals_one_clean_run(spark, clean_sources, scratch):
     clean = os.path.join(scratch, "clean")
     L.full_reload(spark, clean_sources, clean)
